@@ -285,3 +285,31 @@ def user_tag_genome_agreement(spark, data_dir):
     return user_tags.user_tag_genome_agreement(_t(spark, data_dir, "user_tags"),
                                                _t(spark, data_dir, "genome_scores"),
                                                _t(spark, data_dir, "genome_tags"))
+
+
+# ---------------------------------------------------------------- report application
+
+def _report_inputs(spark, data_dir):
+    return (_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"),
+            _t(spark, data_dir, "genome_scores"), _t(spark, data_dir, "genome_tags"))
+
+
+def full_report(spark, data_dir):
+    """Writes the ten outputs to a fresh folder under the shared folder and reads them back."""
+    from reelstats.plans import report
+    from reelstats.session import new_work_dir
+
+    target = new_work_dir(spark, "report")
+    report.write_report(report.report_outputs(*_report_inputs(spark, data_dir)), target)
+    return report.read_report(spark, target)
+
+
+def report_resume(spark, data_dir):
+    """Runs the report as a restartable job (twice: the restart finds every output done)."""
+    from reelstats.plans import report
+    from reelstats.session import new_work_dir
+
+    target = new_work_dir(spark, "report")
+    for _ in range(2):
+        report.write_report(report.report_outputs(*_report_inputs(spark, data_dir)), target, resume=True)
+    return report.read_report(spark, target)

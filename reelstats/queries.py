@@ -313,3 +313,56 @@ def report_resume(spark, data_dir):
     for _ in range(2):
         report.write_report(report.report_outputs(*_report_inputs(spark, data_dir)), target, resume=True)
     return report.read_report(spark, target)
+
+
+# ---------------------------------------------------------------- sketches and samples
+
+def approx_distinct_raters_per_genre(spark, data_dir):
+    from reelstats.plans import sketches
+    return sketches.approx_distinct_raters_per_genre(*_rm(spark, data_dir))
+
+
+def approx_median_rating_per_movie(spark, data_dir):
+    from reelstats.plans import sketches
+    return sketches.approx_median_rating_per_movie(*_rm(spark, data_dir))
+
+
+def approx_most_rated_movies(spark, data_dir):
+    from reelstats.plans import sketches
+    return sketches.approx_most_rated_movies(_t(spark, data_dir, "ratings"))
+
+
+def sample_ratings_by_genre(spark, data_dir):
+    from reelstats.plans import sketches
+    return sketches.sample_ratings_by_genre(*_rm(spark, data_dir))
+
+
+# ---------------------------------------------------------------- learned views
+
+def _genome(spark, data_dir):
+    return _t(spark, data_dir, "genome_scores"), _t(spark, data_dir, "genome_tags")
+
+
+def similar_movies_genome(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.similar_movies_genome(*_genome(spark, data_dir))
+
+
+def movie_genome_clusters(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.movie_genome_clusters(*_genome(spark, data_dir))
+
+
+def genre_from_genome(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.genre_from_genome(*_genome(spark, data_dir), _t(spark, data_dir, "movies"))
+
+
+def rating_prediction(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.rating_prediction(*_rm(spark, data_dir))
+
+
+def movie_recommendations(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.movie_recommendations(*_rm(spark, data_dir))

@@ -1,0 +1 @@
+SELECT movie_id, count(*) AS count_est FROM ratings GROUP BY movie_id ORDER BY count_est DESC, movie_id LIMIT 20

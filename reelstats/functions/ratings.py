@@ -31,8 +31,31 @@ def ts_in_range(ts: str | Column = "ts") -> Column:
 
 
 def row_is_valid(rating: str | Column = "rating", ts: str | Column = "ts") -> Column:
-    """The row-local part of validity (the movie check needs the catalogue)."""
-    return on_grid(rating) & ts_in_range(ts)
+    """The row-local part of validity (the movie check needs the catalogue).
+
+    Written as plain comparisons (null counts as not valid in a filter), so
+    Parquet scans can skip row groups by their statistics.
+    """
+    r, t = as_col(rating), as_col(ts)
+    return r.isin(RATING_GRID) & (t >= TS_MIN) & (t < TS_MAX)
+
+
+def latest_key(ts: str | Column = "ts", rating: str | Column = "rating") -> Column:
+    """bigint ordering valid rows by (ts, rating): ``ts * 16 + rating * 2``.
+
+    Valid ratings are the ten grid values, so ``rating * 2`` is an integer in
+    1..10 and the pair fits one long. Its maximum is a hash-aggregable
+    stand-in for "latest rating, then greatest".
+    """
+    return as_col(ts) * 16 + (as_col(rating) * 2).cast("bigint")
+
+
+def key_ts(key: str | Column) -> Column:
+    return F.shiftright(as_col(key), 4)
+
+
+def key_rating(key: str | Column) -> Column:
+    return (as_col(key).bitwiseAND(15) / 2.0).cast("double")
 
 
 def row_problem(rating: str | Column = "rating", ts: str | Column = "ts",

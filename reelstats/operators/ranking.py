@@ -30,3 +30,21 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
+                       rank_col: str = "rank") -> DataFrame:
+    """1-based row number inside each group in ``order``, for groups too large for one task.
+
+    One range-partitioned sort by (groups, order) spreads every group over
+    many tasks; dense global positions come from per-partition row counts,
+    and a row's rank is its position minus the first position of its group.
+    """
+    from reelstats.operators.numbering import with_row_numbers
+
+    ordered = df.orderBy(*[F.col(g) for g in groups], *order)
+    numbered = with_row_numbers(ordered, "_pos")
+    starts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_start"))
+    return (numbered.join(starts, list(groups))
+                    .withColumn(rank_col, (F.col("_pos") - F.col("_start") + 1).cast("int"))
+                    .drop("_pos", "_start"))

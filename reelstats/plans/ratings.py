@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_list, genre_set, render_list
-from reelstats.functions.ratings import (on_grid, row_is_valid, row_problem, utc_month,
-                                         utc_year)
+from reelstats.functions.ratings import (key_rating, key_ts, latest_key, on_grid, row_is_valid,
+                                         row_problem, utc_month, utc_year)
 from reelstats.functions.titles import decade, release_year
 from reelstats.operators.aggregates import merged_mean, share, sum_count
-from reelstats.operators.ranking import top_k, top_k_per_group
+from reelstats.operators.ranking import rank_within_groups, top_k, top_k_per_group
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -58,11 +58,11 @@ def _current_pairs(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     valid = valid_ratings(ratings, movies).repartition("user_id", "movie_id")
     return (valid.distinct()
                  .groupBy("user_id", "movie_id")
-                 .agg(F.max(F.struct("ts", "rating")).alias("w"),
+                 .agg(F.max(latest_key("ts", "rating")).alias("w"),
                       F.count("*").alias("n_versions"),
                       F.min("ts").alias("first_ts"))
-                 .select("user_id", "movie_id", F.col("w.rating").alias("rating"),
-                         F.col("w.ts").alias("ts"), "n_versions", "first_ts"))
+                 .select("user_id", "movie_id", key_rating("w").alias("rating"),
+                         key_ts("w").alias("ts"), "n_versions", "first_ts"))
 
 
 def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -240,8 +240,7 @@ def movie_yearly_rank_change(ratings: DataFrame, movies: DataFrame) -> DataFrame
     """movie_id, rating_year, n_ratings, rank, prev_rank, rank_change by yearly volume."""
     yearly = (clean_ratings(ratings, movies).withColumn("rating_year", utc_year("ts"))
               .groupBy("movie_id", "rating_year").agg(F.count("*").alias("n_ratings")))
-    ranked = yearly.withColumn("rank", F.row_number().over(
-        Window.partitionBy("rating_year").orderBy(F.desc("n_ratings"), "movie_id")).cast("int"))
+    ranked = rank_within_groups(yearly, ["rating_year"], [F.desc("n_ratings"), F.asc("movie_id")])
     previous = ranked.select("movie_id", (F.col("rating_year") + 1).alias("rating_year"),
                              F.col("rank").alias("prev_rank"))
     return (ranked.join(previous, ["movie_id", "rating_year"], "left")
@@ -278,18 +277,38 @@ def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                              (F.col("mean_rating") - F.col("user_mean")).alias("affinity")))
 
 
-def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800,
+                  bucket_seconds: int = 3600) -> DataFrame:
     """user_id, session_no, start_ts, end_ts, n_ratings, n_movies.
 
     A session ends when the next clean rating of the user comes more than
-    ``gap_seconds`` after the previous one.
+    ``gap_seconds`` after the previous one. A single user may account for a
+    large share of all rows, so sessions are first found inside (user,
+    ``bucket_seconds`` time bucket) groups, which one shuffle spreads over
+    the cluster; sessions that run across bucket edges are then stitched
+    using one summary row per (user, bucket).
     """
-    rows = clean_ratings(ratings, movies).select("user_id", "movie_id", "ts")
-    by_user = Window.partitionBy("user_id").orderBy("ts")
-    starts = rows.withColumn(
-        "new", F.coalesce((F.col("ts") - F.lag("ts").over(by_user)) > gap_seconds, F.lit(True)))
-    numbered = starts.withColumn("session_no", F.sum(F.col("new").cast("int")).over(
-        by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    rows = (valid_ratings(ratings, movies)
+            .withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
+            .repartition("user_id", "bucket")
+            .distinct()
+            .select("user_id", "bucket", "movie_id", "ts"))
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
+    local = (rows.withColumn("new", F.coalesce((F.col("ts") - F.lag("ts").over(in_bucket)) > gap_seconds,
+                                               F.lit(True)))
+                 .withColumn("local_no", F.sum(F.col("new").cast("int")).over(
+                     in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    buckets = (local.groupBy("user_id", "bucket")
+                    .agg(F.min("ts").alias("b_min"), F.max("ts").alias("b_max"),
+                         F.max("local_no").alias("n_local"))
+                    .withColumn("cont", F.coalesce(
+                        (F.col("b_min") - F.lag("b_max").over(by_bucket)) <= gap_seconds, F.lit(False)).cast("int"))
+                    .withColumn("offset", F.coalesce(F.sum(F.col("n_local") - F.col("cont")).over(
+                        by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                    .select("user_id", "bucket", "cont", "offset"))
+    numbered = (local.join(buckets, ["user_id", "bucket"])
+                     .withColumn("session_no", (F.col("offset") + F.col("local_no") - F.col("cont")).cast("int")))
     return (numbered.groupBy("user_id", "session_no")
                     .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                          F.count("*").alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.functions.genres import genre_list
-from reelstats.functions.ratings import row_is_valid, row_problem, ts_in_range
+from reelstats.functions.ratings import key_rating, key_ts, latest_key, row_is_valid, row_problem, ts_in_range
 from reelstats.plans import feed as feed_plans
 from reelstats.sources.tables import TABLE_SCHEMAS
 from reelstats.streaming.changelog import read_current, write_changes
@@ -145,8 +145,8 @@ def start_current_ratings(ratings: DataFrame, movies: DataFrame, paths: StreamPa
     """
     current = (_valid_known(ratings, movies).dropDuplicates(RATING_KEY)
                .groupBy("user_id", "movie_id")
-               .agg(F.max(F.struct("ts", "rating")).alias("w"), F.count("*").alias("n_versions"))
-               .select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
+               .agg(F.max(latest_key("ts", "rating")).alias("w"), F.count("*").alias("n_versions"))
+               .select("user_id", "movie_id", key_rating("w").alias("rating"), key_ts("w").alias("ts"),
                        "n_versions"))
     known = movies.select("movie_id", F.lit(True).alias("_known"))
     bad = (ratings.join(known, "movie_id", "left")

@@ -366,3 +366,8 @@ def rating_prediction(spark, data_dir):
 def movie_recommendations(spark, data_dir):
     from reelstats.plans import learning
     return learning.movie_recommendations(*_rm(spark, data_dir))
+
+
+def similar_movies_corating(spark, data_dir):
+    from reelstats.plans import learning
+    return learning.similar_movies_corating(*_rm(spark, data_dir))

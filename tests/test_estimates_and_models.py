@@ -223,3 +223,44 @@ def test_genre_guesses_on_held_out_movies(spark, data_root):
     proportional = sum(freq[g] / sum(freq.values()) * held.get(g, 0.0) for g in freq)
     assert accuracy >= 0.85 * constant
     assert accuracy > proportional
+
+
+def test_corating_neighbours_match_pairs_per_user(t01):
+    latest, catalogue = {}, _catalogue(t01)
+    for r in t01["ratings_rows"]:
+        ok = (r["rating"] in {x / 2 for x in range(1, 11)} and r["ts"] is not None
+              and 788918400 <= r["ts"] < 1483228800)
+        if ok and r["movie_id"] in catalogue:
+            key = (r["user_id"], r["movie_id"])
+            if key not in latest or (r["ts"], r["rating"]) > latest[key]:
+                latest[key] = (r["ts"], r["rating"])
+    by_user = defaultdict(dict)
+    for (u, m), (_, rating) in latest.items():
+        by_user[u][m] = rating
+    sums = defaultdict(lambda: [0.0, 0.0, 0.0, 0])
+    for movies_rated in by_user.values():
+        mean = sum(movies_rated.values()) / len(movies_rated)
+        centred = [(m, v - mean) for m, v in movies_rated.items()]
+        for m1, a in centred:
+            for m2, b in centred:
+                if m1 != m2:
+                    s = sums[(m1, m2)]
+                    s[0], s[1], s[2], s[3] = s[0] + a * b, s[1] + a * a, s[2] + b * b, s[3] + 1
+    candidates = defaultdict(list)
+    for (m1, m2), (dot, sa, sb, n) in sums.items():
+        if n >= 5:
+            den = math.sqrt(sa * sb)
+            sim = dot / den if den > 0 else 0.0
+            candidates[m1].append((-sim, -n, m2, sim))
+    expected = {(m1, rank): (m2, sim, -negn) for m1, lst in candidates.items()
+                for rank, (_, negn, m2, sim) in enumerate(sorted(lst)[:10], 1)}
+    got = {(r.movie_id, r.rank): (r.other_movie_id, r.similarity, r.n_common) for r in
+           learning.similar_movies_corating(t01["ratings"], t01["movies"], user_block=64,
+                                            movie_block=32).collect()}
+    assert got.keys() == expected.keys()
+    for key, (other, sim, n) in expected.items():
+        assert got[key][0] == other and got[key][2] == n and abs(got[key][1] - sim) < 1e-9
+
+
+def _catalogue(t01):
+    return {m["movie_id"] for m in t01["movies_rows"]}

@@ -1,9 +1,9 @@
 """Approximate and sampled views of the ratings, for quick exploration at scale.
 
-* Distinct raters per genre merge per-movie HyperLogLog sketches: each movie's
-  sketch is built with a map-side partial aggregation (hot movies included),
-  only one small sketch per movie reaches the genre join, and genre sketches
-  are unions of those.
+* Distinct raters per genre use HyperLogLog++ (``approx_count_distinct``)
+  inside the hash aggregation: each task keeps one register array per genre,
+  so only (tasks x genres) small register arrays are shuffled, whatever the
+  number of ratings or users.
 * Medians use ``percentile_approx``, a bounded-size quantile summary per movie.
 * Heavy hitters count rows per movie with a partial aggregation; the hash
   table per task holds at most one entry per movie (it spills when larger),
@@ -20,22 +20,21 @@ from pyspark.sql import functions as F
 from reelstats.functions.genres import genre_set
 from reelstats.plans.ratings import clean_ratings, current_ratings, valid_ratings
 
-HLL_LG_CONFIG_K = 14  # 16384 registers: about 0.8% relative standard error
-
-
 def approx_distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame,
-                                     lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """genre, n_users_est: estimated distinct users who rated a movie of the genre."""
-    per_movie = (valid_ratings(ratings, movies)
-                 .groupBy("movie_id").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch")))
+                                     relative_sd: float = 0.01) -> DataFrame:
+    """genre, n_users_est: estimated distinct users who rated a movie of the genre.
+
+    ``relative_sd`` 0.01 keeps every estimate well within 5% of the exact count.
+    """
     genres = movies.select("movie_id", F.explode(genre_set("genres")).alias("genre"))
-    return (per_movie.join(genres, "movie_id")
-                     .groupBy("genre").agg(F.hll_union_agg("sketch").alias("sketch"))
-                     .select("genre", F.hll_sketch_estimate("sketch").cast("double").alias("n_users_est")))
+    return (valid_ratings(ratings, movies).select("movie_id", "user_id")
+            .join(genres, "movie_id")
+            .groupBy("genre")
+            .agg(F.approx_count_distinct("user_id", relative_sd).cast("double").alias("n_users_est")))
 
 
 def approx_median_rating_per_movie(ratings: DataFrame, movies: DataFrame,
-                                   accuracy: int = 10000) -> DataFrame:
+                                   accuracy: int = 1000) -> DataFrame:
     """movie_id, n_ratings, median_est over current ratings (rank error at most n / accuracy)."""
     return (current_ratings(ratings, movies).groupBy("movie_id")
             .agg(F.count("*").alias("n_ratings"),

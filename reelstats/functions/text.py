@@ -61,19 +61,27 @@ def _fold_name(values: pd.Series) -> pd.Series:
     return values.map(fold_name_text, na_action="ignore")
 
 
+# Declared non-deterministic only so that Catalyst evaluates each call once:
+# otherwise a filter on the result is pushed below the projection and the
+# Python function runs twice per row. The functions themselves are pure.
+_tag_key_once = _tag_key.asNondeterministic()
+_search_key_once = _search_key.asNondeterministic()
+_fold_name_once = _fold_name.asNondeterministic()
+
+
 def tag_key(text: str | Column) -> Column:
     """The normalised form of a free-text tag or title (null stays null)."""
-    return _tag_key(as_col(text))
+    return _tag_key_once(as_col(text))
 
 
 def search_key(text: str | Column) -> Column:
     """Accent-, case- and spacing-insensitive form used by title search."""
-    return _search_key(as_col(text))
+    return _search_key_once(as_col(text))
 
 
 def fold_name(text: str | Column) -> Column:
     """Case-folded, trimmed name used to match genome tag names."""
-    return _fold_name(as_col(text))
+    return _fold_name_once(as_col(text))
 
 
 def ascii_lower(text: str | Column) -> Column:

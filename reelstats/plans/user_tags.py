@@ -80,15 +80,16 @@ def tag_linked_movie_groups(user_tags: DataFrame) -> DataFrame:
 
 def user_tag_genome_agreement(user_tags: DataFrame, scores: DataFrame, tags: DataFrame) -> DataFrame:
     """tag_id, tag_norm, n_tagged, mean_tagged, n_untagged, mean_untagged per matching genome tag."""
-    uses = _tag_uses(user_tags)
+    from reelstats.session import checkpointed
+
     genome_names = tags.select("tag_id", fold_name("tag").alias("tag_norm"))
-    matching = genome_names.join(uses.select("tag_norm").distinct(), "tag_norm", "left_semi")
-    tagged = (uses.select("movie_id", "tag_norm").distinct()
-                  .join(matching, "tag_norm")
-                  .select("movie_id", "tag_id", F.lit(True).alias("_tagged")))
+    tagged = checkpointed(_tag_uses(user_tags).select("movie_id", "tag_norm").distinct()
+                          .join(genome_names, "tag_norm"))
+    matching = tagged.select("tag_id", "tag_norm").distinct()
     pair_rel = (scores.join(matching.select("tag_id"), "tag_id", "left_semi")
                       .groupBy("movie_id", "tag_id").agg(F.max("relevance").alias("relevance")))
-    marked = pair_rel.join(tagged, ["movie_id", "tag_id"], "left")
+    marked = pair_rel.join(tagged.select("movie_id", "tag_id", F.lit(True).alias("_tagged")).distinct(),
+                           ["movie_id", "tag_id"], "left")
     is_tagged = F.col("_tagged").isNotNull()
     per_tag = marked.groupBy("tag_id").agg(
         F.count_if(is_tagged).alias("n_tagged"),

@@ -51,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique folder path below the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written once below the shared checkpoint folder and read back from there.
+
+    For inputs that several branches or iterations reuse: they are computed
+    once, and a lost executor re-reads them instead of recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -264,3 +264,35 @@ def test_corating_neighbours_match_pairs_per_user(t01):
 
 def _catalogue(t01):
     return {m["movie_id"] for m in t01["movies_rows"]}
+
+
+def test_tag_genome_agreement_matches_python(t01):
+    from reelstats.functions.text import fold_name_text
+
+    tagged_by_norm = defaultdict(set)
+    for r in t01["user_tags_rows"]:
+        key = tag_key_text(r["tag"]) if r["tag"] is not None else None
+        if key:
+            tagged_by_norm[key].add(r["movie_id"])
+    relevance = {}
+    for r in t01["genome_scores_rows"]:
+        k = (r["movie_id"], r["tag_id"])
+        relevance[k] = max(relevance.get(k, r["relevance"]), r["relevance"])
+    expected = {}
+    for t in t01["genome_tags_rows"]:
+        norm = fold_name_text(t["tag"])
+        if norm not in tagged_by_norm:
+            continue
+        scored = {m: v for (m, tag_id), v in relevance.items() if tag_id == t["tag_id"]}
+        inside = [v for m, v in scored.items() if m in tagged_by_norm[norm]]
+        outside = [v for m, v in scored.items() if m not in tagged_by_norm[norm]]
+        if inside:
+            expected[t["tag_id"]] = (norm, len(inside), sum(inside) / len(inside), len(outside),
+                                     sum(outside) / len(outside) if outside else None)
+    got = {r.tag_id: (r.tag_norm, r.n_tagged, r.mean_tagged, r.n_untagged, r.mean_untagged) for r in
+           user_tags.user_tag_genome_agreement(t01["user_tags"], t01["genome_scores"], t01["genome_tags"]).collect()}
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        g = got[k]
+        assert g[0] == e[0] and g[1] == e[1] and g[3] == e[3]
+        assert abs(g[2] - e[2]) < 1e-9 and (e[4] is None and g[4] is None or abs(g[4] - e[4]) < 1e-9)

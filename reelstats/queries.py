@@ -371,3 +371,20 @@ def movie_recommendations(spark, data_dir):
 def similar_movies_corating(spark, data_dir):
     from reelstats.plans import learning
     return learning.similar_movies_corating(*_rm(spark, data_dir))
+
+
+# ---------------------------------------------------------------- trends
+
+def genre_share_by_release_year(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.genre_share_by_release_year(_t(spark, data_dir, "movies"))
+
+
+def movie_rating_spikes(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.movie_rating_spikes(*_rm(spark, data_dir))
+
+
+def user_taste_drift(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.user_taste_drift(*_rm(spark, data_dir))

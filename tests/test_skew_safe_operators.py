@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -40,3 +41,22 @@ def test_row_numbers_are_dense_and_follow_partition_order(spark):
     rows = with_row_numbers(df).collect()
     assert sorted(r.line_no for r in rows) == list(range(1, 1001))
     assert all(r.line_no == r.id + 1 for r in rows)
+
+
+def test_blocked_top_k_matches_numpy_with_chunks_and_exclusions(spark):
+    from reelstats.operators.similarity import blocked_top_k
+
+    rng = np.random.default_rng(3)
+    left = rng.normal(size=(40, 6)).round(1)   # rounding creates exact ties
+    right = rng.normal(size=(55, 6)).round(1)
+    banned = {(i, j) for i in range(40) for j in range(55) if (i * 7 + j) % 11 == 0}
+    ldf = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(left)], "id bigint, vec array<double>")
+    rdf = spark.createDataFrame([(j, [float(x) for x in v]) for j, v in enumerate(right)], "id bigint, vec array<double>")
+    bdf = spark.createDataFrame(sorted(banned), "left_id bigint, right_id bigint")
+    got = {(r.left_id, r.rank): (r.right_id, r.score) for r in
+           blocked_top_k(ldf, rdf, 4, excluded_pairs=bdf, block_size=7, chunk_rows=3).collect()}
+    scores = left @ right.T
+    for i in range(40):
+        order = sorted((j for j in range(55) if (i, j) not in banned), key=lambda j: (-scores[i, j], j))[:4]
+        for rank, j in enumerate(order, 1):
+            assert got[(i, rank)][0] == j and abs(got[(i, rank)][1] - scores[i, j]) < 1e-9

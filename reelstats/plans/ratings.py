@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_list, genre_set, render_list
-from reelstats.functions.ratings import (key_rating, key_ts, latest_key, on_grid, row_is_valid,
+from reelstats.functions.ratings import (RATING_GRID, key_rating, key_ts, latest_key, on_grid, row_is_valid,
                                          row_problem, utc_month, utc_year)
 from reelstats.functions.titles import decade, release_year
 from reelstats.operators.aggregates import merged_mean, share, sum_count
@@ -137,34 +137,31 @@ def genre_avg_rating_by_decade(ratings: DataFrame, movies: DataFrame) -> DataFra
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """genre, n_ratings, n_movies, mean_rating, stddev_rating, median_rating, share_top.
 
-    Current ratings take at most ten values, so every statistic, including the
-    exact (lower) median, is computed from a per-(genre, value) histogram built
-    from per-(movie, value) counts: the only wide step is that partial count.
+    Current ratings take one of the ten grid values, so each movie is reduced
+    to ten counts (one per value) in a single aggregation; per genre the
+    counts are summed, and every statistic, including the exact lower median,
+    follows from those ten sums. No step sorts ratings.
     """
-    per_movie_value = (current_ratings(ratings, movies)
-                       .groupBy("movie_id", "rating").agg(F.count("*").alias("c")))
-    hist = (per_movie_value.join(_genre_sets(movies), "movie_id")
-                           .groupBy("genre", "rating")
-                           .agg(F.sum("c").alias("c"), F.count("*").alias("m")))
-    by_genre = Window.partitionBy("genre")
-    cumulative = by_genre.orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
-    hist = (hist.withColumn("n", F.sum("c").over(by_genre))
-                .withColumn("mean", F.sum(F.col("c") * F.col("rating")).over(by_genre) / F.col("n"))
-                .withColumn("cum", F.sum("c").over(cumulative)))
-    stats = hist.groupBy("genre").agg(
-        F.first("n").alias("n_ratings"),
-        F.first("mean").alias("mean_rating"),
-        F.sum(F.col("c") * (F.col("rating") - F.col("mean")) ** 2).alias("ss"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") / 2), F.col("rating"))).alias("median_rating"),
-        F.sum(F.when(F.col("rating") == 5.0, F.col("c")).otherwise(0)).alias("n_top"))
-    n_movies = per_movie_value.select("movie_id").distinct().join(_genre_sets(movies), "movie_id") \
-        .groupBy("genre").agg(F.count("*").alias("n_movies"))
-    return (stats.join(n_movies, "genre")
-                 .select("genre", "n_ratings", "n_movies", "mean_rating",
-                         F.when(F.col("n_ratings") > 1,
-                                F.sqrt(F.col("ss") / (F.col("n_ratings") - 1))).alias("stddev_rating"),
-                         "median_rating",
-                         share("n_top", F.col("n_ratings")).alias("share_top")))
+    counts = [f"c{i}" for i in range(len(RATING_GRID))]
+    per_movie = (current_ratings(ratings, movies).groupBy("movie_id")
+                 .agg(*[F.count_if(F.col("rating") == v).alias(c) for c, v in zip(counts, RATING_GRID)]))
+    per_genre = (per_movie.join(_genre_sets(movies), "movie_id")
+                          .groupBy("genre")
+                          .agg(F.count("*").alias("n_movies"), *[F.sum(c).alias(c) for c in counts]))
+    n = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+    mean = sum((F.col(c) * v for c, v in zip(counts[1:], RATING_GRID[1:])),
+               F.col(counts[0]) * RATING_GRID[0]) / F.col("n_ratings")
+    squares = sum((F.col(c) * (v - F.col("mean_rating")) ** 2 for c, v in zip(counts, RATING_GRID)), F.lit(0.0))
+    half = F.ceil(F.col("n_ratings") / 2)
+    cumulative = [sum((F.col(c) for c in counts[1:i + 1]), F.col(counts[0])) for i in range(len(counts))]
+    median = F.coalesce(*[F.when(cum >= half, F.lit(v)) for cum, v in zip(cumulative, RATING_GRID)])
+    return (per_genre.withColumn("n_ratings", n)
+                     .withColumn("mean_rating", mean)
+                     .select("genre", "n_ratings", "n_movies", "mean_rating",
+                             F.when(F.col("n_ratings") > 1,
+                                    F.sqrt(squares / (F.col("n_ratings") - 1))).alias("stddev_rating"),
+                             median.alias("median_rating"),
+                             share(F.col(counts[-1]), F.col("n_ratings")).alias("share_top")))
 
 
 # ---------------------------------------------------------------- per movie

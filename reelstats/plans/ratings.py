@@ -248,18 +248,22 @@ def movie_yearly_rank_change(ratings: DataFrame, movies: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- per user
 
 def user_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """user_id, n_ratings, mean_rating, share_top, first_ts, last_ts, n_genres."""
+    """user_id, n_ratings, mean_rating, share_top, first_ts, last_ts, n_genres.
+
+    One aggregation per user over the current pairs: each pair carries its
+    movie's sorted genre set, and the user's distinct genres are the union of
+    the distinct sets, so the per-user state holds at most one entry per genre
+    combination of the catalogue.
+    """
     pairs = _current_pairs(ratings, movies)
-    per_user = pairs.groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-        F.avg(F.when(F.col("rating") == 5.0, 1.0).otherwise(0.0)).alias("share_top"),
-        F.min("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    genres = (pairs.select("user_id", "movie_id").join(_genre_sets(movies), "movie_id")
-                   .select("user_id", "genre").distinct()
-                   .groupBy("user_id").agg(F.count("*").alias("n_genres")))
-    return (per_user.join(genres, "user_id", "left")
-                    .select("user_id", "n_ratings", "mean_rating", "share_top", "first_ts", "last_ts",
-                            F.coalesce("n_genres", F.lit(0)).alias("n_genres")))
+    sets = movies.select("movie_id", F.array_sort(genre_set("genres")).alias("genre_set"))
+    return (pairs.join(sets, "movie_id")
+                 .groupBy("user_id")
+                 .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+                      F.avg(F.when(F.col("rating") == 5.0, 1.0).otherwise(0.0)).alias("share_top"),
+                      F.min("first_ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                      F.size(F.array_distinct(F.flatten(F.collect_set("genre_set")))).cast("bigint")
+                      .alias("n_genres")))
 
 
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -76,13 +76,18 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- per genre
 
-def _movie_sums(ratings: DataFrame) -> DataFrame:
+def movie_rating_sums(ratings: DataFrame) -> DataFrame:
+    """movie_id, sum, n over non-null ratings (repeats counted): the input of the genre means."""
     return sum_count(ratings.where(F.col("rating").isNotNull()), ["movie_id"], "rating")
 
 
 def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """genre, avg_rating, n_ratings: rating-weighted mean per genre piece, lowest first."""
-    per_movie = _movie_sums(ratings)
+    return genre_avg_from_sums(movie_rating_sums(ratings), movies)
+
+
+def genre_avg_from_sums(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`genre_avg_rating` from per-movie rating sums."""
     pieces = movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
     return (per_movie.join(pieces, "movie_id")
                      .groupBy("genre")
@@ -92,7 +97,11 @@ def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def genre_combo_avg_rating(ratings: DataFrame, movies: DataFrame, min_genres: int = 2) -> DataFrame:
     """combo, avg_rating, n_ratings: mean per whole genre list of ``min_genres``+ pieces, best first."""
-    per_movie = _movie_sums(ratings)
+    return combo_avg_from_sums(movie_rating_sums(ratings), movies, min_genres)
+
+
+def combo_avg_from_sums(per_movie: DataFrame, movies: DataFrame, min_genres: int = 2) -> DataFrame:
+    """:func:`genre_combo_avg_rating` from per-movie rating sums."""
     combos = (movies.select("movie_id", genre_list("genres").alias("g"))
                     .where(F.size("g") >= min_genres)
                     .select("movie_id", render_list("g").alias("combo")))

@@ -48,7 +48,9 @@ def fold_name_text(value: str | None) -> str | None:
 
 @F.pandas_udf(StringType())
 def _tag_key(values: pd.Series) -> pd.Series:
-    return values.map(tag_key_text, na_action="ignore")
+    # the same steps as tag_key_text, with pandas' vectorised string methods
+    keys = values.str.normalize("NFC").str.casefold().str.split().str.join(" ")
+    return keys.astype(object).where(values.notna(), None)
 
 
 @F.pandas_udf(StringType())

@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--target", required=True, help="folder to write the outputs under")
     rep.add_argument("--csv", action="store_true", help="read movies.csv, ratings.csv, genome-*.csv")
     rep.add_argument("--resume", action="store_true", help="keep finished outputs of a stopped run")
+    rep.add_argument("--compat", action="store_true",
+                     help="with --csv: the original comma-splitting reading of movies.csv for the four outputs it affects")
     run = sub.add_parser("run", help="write one analysis as Parquet")
     run.add_argument("name", choices=_query_names())
     run.add_argument("--data-dir", required=True)
@@ -46,9 +48,16 @@ def main(argv: list[str] | None = None) -> int:
             t = read_csv_tables(spark, args.data_dir)
         else:
             t = {n: read_table(spark, args.data_dir, n) for n in ["movies", "ratings", "genome_scores", "genome_tags"]}
-        written = report.write_report(
-            report.report_outputs(t["movies"], t["ratings"], t["genome_scores"], t["genome_tags"]),
-            args.target, resume=args.resume)
+        if args.compat:
+            if not args.csv:
+                parser.error("--compat reads the raw movies.csv lines; use it with --csv")
+            from reelstats.sources.text_files import CSV_FILES, read_lines
+
+            raw = read_lines(spark, f"{args.data_dir.rstrip('/')}/{CSV_FILES['movies']}", drop_header=False)
+            outputs = report.compat_report_outputs(raw, t["genome_scores"], t["genome_tags"])
+        else:
+            outputs = report.report_outputs(t["movies"], t["ratings"], t["genome_scores"], t["genome_tags"])
+        written = report.write_report(outputs, args.target, resume=args.resume)
         print(f"wrote {len(written)} outputs: {', '.join(written) or 'none (all complete)'}")
     else:
         import reelstats.queries as Q

@@ -1,0 +1,42 @@
+"""Frequent items in one pass with bounded memory (mergeable Misra-Gries summaries).
+
+Each task folds its Arrow batches into at most ``capacity`` counters: batch
+counts are added, and when more than ``capacity`` keys are held, the
+(capacity+1)-th largest count is subtracted from every counter and the
+non-positive ones are dropped. Summaries of different tasks merge by adding
+counts per key. A key's estimate never exceeds its true count and falls short
+by at most N / (capacity + 1), N being the number of rows; every key with more
+than N / (capacity + 1) rows keeps a counter.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _summarise(column: str, capacity: int):
+    def fold(batches):
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            keys = batch[column].dropna()
+            if keys.empty:
+                continue
+            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.to_numpy(dtype="int64")})
+    return fold
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+    """key, count_est: merged summary of the bigint ``column`` (nulls are not counted)."""
+    partial = df.select(column).mapInPandas(_summarise(column, capacity), "key bigint, count bigint")
+    return partial.groupBy("key").agg(F.sum("count").alias("count_est"))

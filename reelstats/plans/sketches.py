@@ -5,9 +5,9 @@
   so only (tasks x genres) small register arrays are shuffled, whatever the
   number of ratings or users.
 * Medians use ``percentile_approx``, a bounded-size quantile summary per movie.
-* Heavy hitters count rows per movie with a partial aggregation; the hash
-  table per task holds at most one entry per movie (it spills when larger),
-  and a bounded top-k keeps the answer.
+* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
+  a fixed number of counters, whatever the number of movies, and the
+  summaries are added per movie.
 * Samples are Bernoulli draws decided by a hash of the row and the stratum,
   so a rerun or a retried task draws exactly the same rows.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_set
+from reelstats.operators.heavy_hitters import frequent_items
 from reelstats.plans.ratings import clean_ratings, current_ratings, valid_ratings
 
 def approx_distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame,
@@ -41,9 +42,14 @@ def approx_median_rating_per_movie(ratings: DataFrame, movies: DataFrame,
                  F.percentile_approx("rating", 0.5, accuracy).alias("median_est")))
 
 
-def approx_most_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:
-    """movie_id, count_est: the ``k`` movies with most rating rows (repeats counted)."""
-    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("count_est"))
+def approx_most_rated_movies(ratings: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+    """movie_id, count_est: the ``k`` movies with most rating rows (repeats counted).
+
+    Estimates fall short of the true counts by at most N / (``capacity`` + 1)
+    rows (N the number of rating rows); every movie holding more than that
+    share is found.
+    """
+    counts = frequent_items(ratings, "movie_id", capacity).withColumnRenamed("key", "movie_id")
     return counts.orderBy(F.desc("count_est"), F.asc("movie_id")).limit(k)
 
 

@@ -22,6 +22,7 @@ def _query_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the report or one analysis, and returns the exit code."""
     parser = argparse.ArgumentParser(prog="reelstats", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="write the ten report outputs")

@@ -7,4 +7,5 @@ from pyspark.sql import functions as F
 
 
 def as_col(c: str | Column) -> Column:
+    """A column name turned into a Column; a Column is returned as it is."""
     return F.col(c) if isinstance(c, str) else c

@@ -23,6 +23,7 @@ NO_GENRES = "(no genres listed)"
 
 
 def strip_trailing_pipes(genres: str | Column = "genres") -> Column:
+    """The genres field without its trailing pipe characters."""
     return F.regexp_replace(as_col(genres), r"\|+$", "")
 
 

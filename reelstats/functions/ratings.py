@@ -51,10 +51,12 @@ def latest_key(ts: str | Column = "ts", rating: str | Column = "rating") -> Colu
 
 
 def key_ts(key: str | Column) -> Column:
+    """The ts packed into a :func:`latest_key` value."""
     return F.shiftright(as_col(key), 4)
 
 
 def key_rating(key: str | Column) -> Column:
+    """The rating packed into a :func:`latest_key` value."""
     return (as_col(key).bitwiseAND(15) / 2.0).cast("double")
 
 
@@ -86,4 +88,5 @@ def utc_month(ts: str | Column = "ts") -> Column:
 
 
 def utc_year(ts: str | Column = "ts") -> Column:
+    """int: the UTC calendar year of an epoch-seconds time."""
     return F.year(utc_date(ts)).cast("int")

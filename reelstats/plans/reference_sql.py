@@ -14,6 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql_names() -> list[str]:
+    """Names of the analyses that have a reference statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 

@@ -24,6 +24,7 @@ TABLE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives below ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -35,4 +36,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables at once, in the order named."""
     return [read_table(spark, data_dir, n) for n in names]

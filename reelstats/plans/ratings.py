@@ -276,15 +276,27 @@ def user_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """user_id, genre, n_ratings, mean_rating, affinity (genre mean minus the user's mean)."""
-    current = current_ratings(ratings, movies).select("user_id", "movie_id", "rating")
-    user_mean = current.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    per_genre = (current.join(_genre_sets(movies), "movie_id")
-                        .groupBy("user_id", "genre")
-                        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")))
-    return (per_genre.join(user_mean, "user_id")
-                     .select("user_id", "genre", "n_ratings", "mean_rating",
-                             (F.col("mean_rating") - F.col("user_mean")).alias("affinity")))
+    """user_id, genre, n_ratings, mean_rating, affinity (genre mean minus the user's mean).
+
+    Current ratings are joined to their movies' genre sets once. A rating
+    appears once per genre of its movie; counting it only on its movie's
+    first genre also gives the user's overall sum and count from the same
+    rows, so the user's mean comes from a window over the user's per-genre
+    rows (one per genre), without a second pass over the ratings.
+    """
+    sets = movies.select("movie_id", genre_set("genres").alias("gs"))
+    rows = (current_ratings(ratings, movies).select("user_id", "movie_id", "rating")
+            .join(sets, "movie_id")
+            .select("user_id", "rating", F.posexplode("gs").alias("pos", "genre")))
+    first = F.col("pos") == 0
+    per_genre = rows.groupBy("user_id", "genre").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        F.sum(F.when(first, F.col("rating")).otherwise(0.0)).alias("once_sum"),
+        F.count_if(first).alias("once_n"))
+    by_user = Window.partitionBy("user_id")
+    user_mean = F.sum("once_sum").over(by_user) / F.sum("once_n").over(by_user)
+    return per_genre.select("user_id", "genre", "n_ratings", "mean_rating",
+                            (F.col("mean_rating") - user_mean).alias("affinity"))
 
 
 def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800,

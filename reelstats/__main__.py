@@ -2,7 +2,8 @@
 
 ``report`` writes the ten text outputs of the seven original analyses under a
 target folder (``--resume`` restarts a stopped run); ``run`` writes one
-analysis from ``reelstats.queries`` as Parquet.
+analysis from ``reelstats.queries`` as Parquet; ``explain`` prints the
+physical plan Spark chose for one analysis.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--resume", action="store_true", help="keep finished outputs of a stopped run")
     rep.add_argument("--compat", action="store_true",
                      help="with --csv: the original comma-splitting reading of movies.csv for the four outputs it affects")
+    exp = sub.add_parser("explain", help="print the formatted physical plan of one analysis")
+    exp.add_argument("name", choices=_query_names())
+    exp.add_argument("--data-dir", required=True)
     run = sub.add_parser("run", help="write one analysis as Parquet")
     run.add_argument("name", choices=_query_names())
     run.add_argument("--data-dir", required=True)
@@ -60,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
             outputs = report.report_outputs(t["movies"], t["ratings"], t["genome_scores"], t["genome_tags"])
         written = report.write_report(outputs, args.target, resume=args.resume)
         print(f"wrote {len(written)} outputs: {', '.join(written) or 'none (all complete)'}")
+    elif args.command == "explain":
+        import reelstats.queries as Q
+
+        getattr(Q, args.name)(spark, args.data_dir).explain("formatted")
     else:
         import reelstats.queries as Q
 

@@ -1,4 +1,4 @@
-"""Command line: ``python -m reelstats report|run ...``.
+"""Command line: ``python -m reelstats report|run|explain ...``.
 
 ``report`` writes the ten text outputs of the seven original analyses under a
 target folder (``--resume`` restarts a stopped run); ``run`` writes one

@@ -20,6 +20,9 @@ none, are told apart by their text; exactly repeated rows are treated alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,43 +35,58 @@ MIN_CONSTANT = 0.8
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _row_key(id_column: str = "doc_id", text: str = "text") -> Column:
-    return F.xxhash64(F.col(id_column), F.col(text))
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _matching(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that shuffles both sides at every size; a broadcast would pay for small corpora only."""
+    return left.join(right.hint("merge"), keys, how)
 
 
-def _words(line: Column) -> Column:
-    """A line's words; those with a digit are variable fields and become null."""
-    return F.transform(F.split(F.trim(F.regexp_replace(line, _SPACE, " ")), " "),
-                       lambda w: F.when(~w.rlike("[0-9]"), w))
+def _generalised(line: Column) -> Column:
+    """A line with single blanks, in which words with a digit are variable fields, ``<*>``."""
+    uneven = reduce(or_, (line.contains(blank) for blank in ("  ", "\t", "\r", "\v", "\f")))
+    even = F.trim(F.when(uneven, F.regexp_replace(line, _SPACE, " ")).otherwise(line))
+    return F.when(even.rlike("[0-9]"), F.regexp_replace(even, "[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(even)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """row_key, doc_id, line_no, leaf, line_key, words (hashed) of every line of ``MIN_WORDS`` words or more."""
-    line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    worded = (docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"), line)
-              .select("row_key", "doc_id", "line_no", _words(F.col("line")).alias("words"))
-              .where(F.size("words") >= MIN_WORDS))
-    return worded.select("row_key", "doc_id", "line_no",
-                         F.xxhash64(F.size("words"), *(F.coalesce(F.get("words", F.lit(i)), F.lit("")) for i in range(LEADING))).alias("leaf"),
-                         F.xxhash64(F.array_join("words", " ", "<*>")).alias("line_key"),
-                         F.transform("words", lambda w: F.when(w.isNotNull(), F.hash(w))).alias("words"))
-
-
-def line_templates(lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """line_key, template: the distinct lines that are mostly constant within their leaf."""
-    leaves = stored(lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "recurring-leaves")
-    distinct = stored(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key")
-                      .agg(F.first("words").alias("words"), F.count("*").alias("n")), "lines-of-recurring-leaves")
-    places = (distinct.select("leaf", "line_key", "n", F.size("words").alias("n_words"),
-                              F.posexplode("words").alias("place", "word")).where(F.col("word").isNotNull()))
-    constants = (places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n_lines"))
-                 .where(F.col("n_lines") >= min_docs).select("leaf", "place", "word"))
+    """row_key, doc_id, line_no, n_words, leaf, line_key of every line of ``MIN_WORDS`` words or more."""
+    lines = (docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .withColumn("line", _generalised(F.col("line"))))
+    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    return (lines.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_WORDS)
+            .select("row_key", "doc_id", "line_no", "n_words",
+                    F.xxhash64("n_words", F.substring_index("line", " ", LEADING)).alias("leaf"),
+                    F.xxhash64("line").alias("line_key")))
+
+
+def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """line_key, template: the distinct lines of ``docs`` that are mostly constant within their leaf."""
+    distinct = stored(lines.groupBy("leaf", "line_key", "n_words")
+                      .agg(F.count("*").alias("n"), F.min(F.struct("row_key", "line_no")).alias("at")), "distinct-lines")
     # a line that recurs as it stands is all constant and needs no counting by place
     whole = distinct.where(F.col("n") >= min_docs).select("line_key", F.col("line_key").alias("template"))
-    partly = (places.where(F.col("n") < min_docs).join(constants, ["leaf", "place", "word"])
-              .groupBy("line_key", "leaf", "n_words")
-              .agg(F.count("*").alias("n_constant"),
-                   F.bit_xor(F.xxhash64("leaf", "place", "word")).alias("template"))
+    leaves = (distinct.groupBy("leaf").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"))
+              .where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select("leaf"))
+    inside = (_matching(distinct, leaves, "leaf", "left_semi").groupBy("at.row_key")
+              .agg(F.collect_list(F.struct("at.line_no", "leaf", "line_key", "n_words", "n")).alias("found")))
+    texts = docs.select(_row_key().alias("row_key"), "text").join(inside.hint("merge"), "row_key")
+    text_lines = (texts.select(F.split("text", "\n").alias("lines"), "found", "row_key")
+                  .select(F.explode(F.transform("found", lambda x: F.struct(
+                      x["leaf"].alias("leaf"), x["line_key"].alias("line_key"), x["n_words"].alias("n_words"),
+                      x["n"].alias("n"), F.get("lines", x["line_no"]).alias("line")))).alias("x")).select("x.*"))
+    places = stored(text_lines.select("leaf", "line_key", "n_words", "n",
+                                      F.posexplode(F.split(_generalised(F.col("line")), " ")).alias("place", "word"))
+                    .where(F.col("word") != "<*>")
+                    .select("line_key", "n_words", "n", F.xxhash64("leaf", "place", "word").alias("constant"))
+                    .distinct(), "line-places")  # repeated rows count once
+    constants = places.groupBy("constant").agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") >= min_docs)
+    partly = (_matching(places.where(F.col("n") < min_docs), constants.select("constant"), "constant")
+              .groupBy("line_key", "n_words").agg(F.count("*").alias("n_constant"),
+                                                  F.bit_xor("constant").alias("template"))
               .where(F.col("n_constant") >= MIN_CONSTANT * F.col("n_words")).select("line_key", "template"))
     return whole.unionByName(partly)
 
@@ -76,14 +94,13 @@ def line_templates(lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """row_key, line_no of all lines to drop: each recurring template's lines but those of its first document."""
     lines = stored(_lines(docs), "lines")
-    found = stored(lines.select("row_key", "doc_id", "line_no", "line_key")
-                   .join(stored(line_templates(lines, min_docs), "line-templates"), "line_key")
-                   .select("row_key", "doc_id", "line_no", "template"), "template-lines")
+    templates = stored(line_templates(docs, lines, min_docs), "line-templates")
+    found = stored(_matching(lines, templates, "line_key").select("row_key", "doc_id", "line_no", "template"), "template-lines")
     document = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")
-    templates = (found.groupBy("template", "row_key").agg(F.min(document).alias("document"))
+    recurring = (found.groupBy("template", "row_key").agg(F.min(document).alias("document"))
                  .groupBy("template").agg(F.count("*").alias("n_docs"), F.min("document").alias("first"))
                  .where(F.col("n_docs") >= min_docs).select("template", F.col("first.row_key").alias("first_key")))
-    return (found.join(stored(templates, "recurring-templates"), "template")
+    return (_matching(found, recurring, "template")
             .where(F.col("row_key") != F.col("first_key")).select("row_key", "line_no"))
 
 
@@ -114,6 +131,6 @@ def _cleaned(docs: DataFrame, min_docs: int) -> DataFrame:
                    "dropped-lines")
     rows = docs.select(F.struct(*(F.col(_quoted(c)) for c in docs.columns)).alias("row"), _row_key().alias("row_key"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("drop", i)), "\n")
-    return rows.join(drops, "row_key", "left").select(
+    return _matching(rows, drops, "row_key", "left").select(
         "row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept).alias("new_text"),
         F.coalesce(F.size("drop"), F.lit(0)).alias("n_dropped"))

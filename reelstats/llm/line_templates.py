@@ -100,7 +100,8 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     recurring = (found.groupBy("template", "row_key").agg(F.min(document).alias("document"))
                  .groupBy("template").agg(F.count("*").alias("n_docs"), F.min("document").alias("first"))
                  .where(F.col("n_docs") >= min_docs).select("template", F.col("first.row_key").alias("first_key")))
-    return (_matching(found, recurring, "template")
+    # stored, so that the join may split the lines of a very common template
+    return (_matching(found, stored(recurring, "recurring-templates"), "template")
             .where(F.col("row_key") != F.col("first_key")).select("row_key", "line_no"))
 
 

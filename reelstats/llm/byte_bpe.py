@@ -2,16 +2,17 @@
 
 A text is cut by ``SPLIT_PATTERN``; each match is encoded on its own from a
 table of merge ranks. The merges are compiled into a transducer that reads a
-match byte by byte and emits tokens as soon as no later byte can change them.
+match byte by byte.
 
 What makes this possible: a token sequence is the result of merging exactly
 when every two neighbours are, on their own, left apart by the merges. So the
 last token of every prefix follows from the last tokens of shorter prefixes.
-A state holds the last emitted token and the bytes read since; a new token can
-only begin where the bytes up to now start some longer vocabulary entry, and
-what all such beginnings have in common is emitted. The number of held bytes
-is bounded by the longest vocabulary entry. States are determinised lazily:
-each is built on first use and its transitions are kept.
+A state of the transducer is the longest run of bytes read last that some
+vocabulary entry continues; a later token cannot begin before it, so whatever
+all readings of the bytes from there on have in common is certain and is
+emitted. The look-ahead is thus bounded by the longest entry. States are
+determinised lazily: each transition is worked out on first use and kept, and
+there are never more states than beginnings of vocabulary entries.
 
 Decoding turns token ids back into bytes and text with an incremental UTF-8
 decoder, so ids may arrive in portions that cut a character in two.
@@ -26,6 +27,7 @@ import base64
 import codecs
 import gc
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,14 +37,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.documents import kept_in_worker
+from reelstats.llm.documents import kept_in_worker, portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_MEMO_PIECES = 1 << 20
-_MEMO_STATES = 1 << 18
+_MEMO_PIECES = 1 << 19
+_MEMO_PAIRS = 1 << 19
+#: Tokens are emitted at the end of a match, and in between whenever so many bytes are open.
+_OPEN_BYTES = 1 << 10
+_ROWS_AT_ONCE = 1000
 _IDS_AT_ONCE = 4096
-_BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,19 +55,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(entry): int(rank) for entry, rank in map(bytes.split, lines)}
 
 
+Move = tuple["State", list[tuple[int, int, dict[int, bool]]]]
+
+
 class State:
-    """What the transducer remembers: the last emitted token and the bytes read since.
+    """The longest run of bytes read last that some vocabulary entry continues.
 
-    ``last[i]`` is the last token of the first ``i`` held bytes (``last[0]`` the emitted one);
-    ``open`` lists the positions from which the held bytes start a longer vocabulary entry.
+    ``moves`` has, per next byte, the state after it and the entries that end there, the longest
+    first: their size, their token, and which tokens are known to stay apart from it on its left.
     """
 
-    __slots__ = ("held", "last", "open", "moves", "end")
+    __slots__ = ("held", "moves")
 
-    def __init__(self, held: bytes, last: tuple[int, ...], open_at: list[int]):
-        self.held, self.last, self.open = held, last, open_at
-        self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.end: tuple[int, ...] | None = None
+    def __init__(self, held: bytes):
+        self.held = held
+        self.moves: dict[int, Move] = {}
 
 
 class Transducer:
@@ -72,20 +78,13 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.entries = {rank: entry for entry, rank in ranks.items()}
-        self.sizes = {rank: len(entry) for rank, entry in self.entries.items()}
         self.never = max(self.entries, default=0) + 1
+        self.sizes = [len(self.entries.get(rank, b"")) for rank in range(self.never)]
         self.openings = {entry[:n] for entry in ranks for n in range(len(entry))}
         self.edges: dict[int, tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.states: dict[tuple[int, bytes], State] = {}
-        self.start = State(b"", (-1,), [0])
-
-    def reset(self) -> None:
-        """Forget the built states, to keep memory bounded."""
-        for state in (*self.states.values(), self.start):
-            state.moves.clear()  # states refer to each other
-        self.states.clear()
-        self.apart.clear()
+        self.apart: dict[int, dict[int, bool]] = {}
+        self.n_pairs = 0
+        self.states = {b"": State(b"")}
 
     def edges_of(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
         """The parts that stood at the left and at the right end while the token was merged.
@@ -113,66 +112,71 @@ class Transducer:
         They are joined if a merge across their border ranks before the merges that use up the
         parts on its two sides; among equal ranks the leftmost merge comes first.
         """
-        known = self.apart.get((left, right))
-        if known is None:
-            rank_of, never = self.ranks.get, self.never
-            known = left < 0 or not any(
-                (rank := rank_of(a + b, never)) < used_a and rank <= used_b and rank < never
-                for a, used_a in self.edges_of(left)[1] for b, used_b in self.edges_of(right)[0])
-            self.apart[left, right] = known
+        rank_of, never = self.ranks.get, self.never
+        known = left < 0 or not any(
+            (rank := rank_of(a + b, never)) < used_a and rank <= used_b and rank < never
+            for a, used_a in self.edges_of(left)[1] for b, used_b in self.edges_of(right)[0])
+        if self.n_pairs > _MEMO_PAIRS:
+            for pairs in self.apart.values():
+                pairs.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        self.apart.setdefault(right, {})[left] = known
         return known
 
-    def tokens_to(self, last: tuple[int, ...], end: int) -> tuple[int, ...]:
-        """The tokens of the first ``end`` held bytes."""
-        tokens = []
-        while end:
-            tokens.append(last[end])
-            end -= self.sizes[last[end]]
-        return tuple(reversed(tokens))
-
-    def move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The next state and the tokens that are now certain."""
-        held, before, token, open_at = state.held + _BYTES[byte], state.last, None, []
-        for begin in state.open:
-            since = held[begin:]
-            if token is None and since in self.ranks and self.stay_apart(before[begin], self.ranks[since]):
-                token = self.ranks[since]
-            if since in self.openings:
-                open_at.append(begin)
-        last, sizes = (*before, token), self.sizes
-        # later tokens begin here or at an open position; what lies before their last common border is certain
-        sure = len(held)
-        for other in reversed(open_at):
-            while sure != other:
-                if sure > other:
-                    sure -= sizes[last[sure]]
-                else:
-                    other -= sizes[last[other]]
-        open_at.append(len(held))
-        key = last[sure], held[sure:]
-        rest = self.states.get(key)
-        if rest is None:
-            rest = self.states[key] = State(key[1], last[sure:], [i - sure for i in open_at] if sure else open_at)
-        state.moves[byte] = found = rest, self.tokens_to(last, sure) if sure else ()
+    def move(self, state: State, byte: int) -> Move:
+        """The transition of a state by one byte."""
+        read = state.held + bytes((byte,))
+        tokens = [(len(read) - i, self.ranks[read[i:]]) for i in range(len(read)) if read[i:] in self.ranks]
+        ends = [(size, token, self.apart.setdefault(token, {})) for size, token in tokens]
+        held = next(read[i:] for i in range(len(read) + 1) if read[i:] in self.openings)
+        following = self.states.get(held)
+        if following is None:
+            following = self.states[held] = State(held)
+        state.moves[byte] = found = following, ends
         return found
 
+    def emit(self, last: list[int], open_bytes: int, ids: list[int]) -> list[int]:
+        """Add the tokens that are certain to ``ids``; returns the last tokens of the prefixes still open.
+
+        Later tokens begin within the last ``open_bytes`` bytes or after them.
+        """
+        borders = set(range(len(last) - 1 - open_bytes, len(last)))
+        while len(borders) > 1:
+            furthest = max(borders)
+            borders.remove(furthest)
+            borders.add(furthest - self.sizes[last[furthest]])
+        sure = borders.pop()
+        ids += self.tokens_to(last, sure)
+        return last[sure:]
+
+    def tokens_to(self, last: list[int], end: int) -> list[int]:
+        """The tokens of the first ``end`` open bytes."""
+        tokens, sizes = [], self.sizes
+        while end:
+            token = last[end]
+            tokens.append(token)
+            end -= sizes[token]
+        tokens.reverse()
+        return tokens
+
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one match of the split pattern."""
-        if len(self.states) > _MEMO_STATES:
-            self.reset()
-        state, ids = self.start, []
+        state, ids, last = self.states[b""], [], [-1]
         for byte in piece:
-            state, emitted = state.moves.get(byte) or self.move(state, byte)
-            if emitted:
-                ids += emitted
-        if state.end is None:
-            state.end = self.tokens_to(state.last, len(state.held))
-        ids += state.end
-        return ids
+            state, ends = state.moves.get(byte) or self.move(state, byte)
+            for size, token, apart in ends:
+                known = apart.get(last[-size])
+                if known or (known is None and self.stay_apart(last[-size], token)):
+                    break
+            last.append(token)
+            if len(last) > _OPEN_BYTES:
+                last = self.emit(last, len(state.held), ids)
+        return ids + self.tokens_to(last, len(last) - 1)
 
 
 class PieceIds(dict):
-    """Match of the split pattern -> its ids as little-endian 32-bit integers, encoded on first use."""
+    """Match of the split pattern -> its ids as 32-bit integers, encoded on first use."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -181,7 +185,7 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > _MEMO_PIECES:
             self.clear()
-        ids = np.array(self.transducer.encode(piece.encode()), dtype="<i4").tobytes()
+        ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -194,14 +198,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(SPLIT_PATTERN).findall
         ids_of = kept_in_worker(f"byte-bpe {vocabulary}", lambda: PieceIds(ranks)).__getitem__
-        for batch in batches:
+        for batch in portions(batches, _ROWS_AT_ONCE):
             parts = [b"".join(map(ids_of, find(text.as_py() or ""))) for text in batch.column(1)]
             ends = np.cumsum([0, *map(len, parts)]) // 4
-            ids = np.frombuffer(b"".join(parts), dtype="<i4")
+            ids = np.frombuffer(b"".join(parts), dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
                 ["doc_id", "token_ids"])
-            gc.freeze()  # the built states are never garbage; searching them again and again costs much time
+            gc.freeze()  # the kept states are never garbage; searching them again and again costs much time
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id bigint, token_ids array<int>")
@@ -221,13 +225,13 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         entries = [b""] * (max(ranks.values(), default=-1) + 1)
         for entry, rank in ranks.items():
             entries[rank] = entry
-        for batch in batches:
+        for batch in portions(batches, _ROWS_AT_ONCE):
             lists = batch.column(1)
             texts = []
             for row in lists:
                 ids = row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
-                portions = (ids[i:i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
-                texts.append("".join(decoded_text(portions, entries)))
+                parts = (ids[i:i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
+                texts.append("".join(decoded_text(parts, entries)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "token_ids", "text"])
 

@@ -12,9 +12,9 @@ A retrieved item counts only if both its question and its answer overlap the
 passage: at least ``MIN_OVERLAP`` of the five-word shingles of each (or all of
 a shorter part's words in a row).
 
-Items are indexed by length, and passages are twice as long as the longest
-item of their index and overlap by half, so every occurrence lies whole in some
-passage. Large benchmarks are searched in blocks of ``ITEMS_PER_BLOCK`` items,
+Items are indexed by length. A new passage begins after every quarter of the
+length of an index's longest item and is a quarter longer than that item, so
+every occurrence lies whole in some passage. Large benchmarks are searched in blocks of ``ITEMS_PER_BLOCK`` items,
 which bounds what a task holds. Null and empty texts match nothing; repeated
 rows and items are each reported.
 """
@@ -26,7 +26,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
-from math import log
+from math import log, log2
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,11 @@ from pyspark.sql import functions as F
 from reelstats.llm.documents import without_ids
 
 K1, B = 1.2, 0.75
-MIN_SCORE = 0.6
+MIN_SCORE = 0.7
 MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 ITEMS_PER_BLOCK = 10_000
 _POSTINGS_PER_BLOCK = 64
-_SHORTEST_CLASS = 16
 _WORDS = re.compile(r"\w+").findall
 
 Part = tuple[str, ...]
@@ -87,6 +86,8 @@ class Postings:
     def seek(self, item: int) -> bool:
         """Move to the first posting of ``item`` or a later one; False at the end of the list."""
         items, size = self.items, _POSTINGS_PER_BLOCK
+        if items[self.at] >= item:
+            return True
         while self.at < len(items) and items[min(len(items), (self.at // size + 1) * size) - 1] < item:
             self.at = (self.at // size + 1) * size  # skip whole blocks
         while self.at < len(items) and items[self.at] < item:
@@ -142,8 +143,7 @@ class Index:
             item = lists[pivot].items[lists[pivot].at]
             while pivot + 1 < len(lists) and lists[pivot + 1].items[lists[pivot + 1].at] == item:
                 pivot += 1
-            ahead = lists[:pivot + 1]
-            open_lists = [p for p in ahead if p.seek(item)]
+            open_lists = [p for p in lists[:pivot + 1] if p.items[p.at] == item or p.seek(item)]
             blocks = [p.block() for p in open_lists]
             if sum(largest for largest, _ in blocks) >= least:
                 score = sum(p.weights[p.at] for p in open_lists if p.items[p.at] == item)
@@ -154,7 +154,23 @@ class Index:
                 following = min(last for _, last in blocks) + 1 if blocks else item + 1
                 if pivot + 1 < len(lists):
                     following = min(following, lists[pivot + 1].items[lists[pivot + 1].at])
-            lists = [p for p in open_lists if p.seek(following)] + lists[pivot + 1:]
+            lists = [p for p in open_lists if p.items[p.at] >= following or p.seek(following)] + lists[pivot + 1:]
+
+
+def possible_passages(weights: np.ndarray, before: np.ndarray, longest: int, least: float) -> tuple[list[int], list[int]]:
+    """Start and end of the passages in which the largest weights of all different words reach ``least``."""
+    step = max(1, longest // 4)
+    sums = np.concatenate([[0.0], np.cumsum(weights)])
+    starts = np.arange(0, len(weights), step)
+    ends = np.minimum(starts + longest + step, len(weights))
+    likely = sums[ends] - sums[starts] >= least  # repeated words count again here
+    starts, ends = starts[likely], ends[likely]
+    if len(starts):
+        places = np.minimum(starts[:, None] + np.arange(longest + step), len(weights) - 1)
+        first = (before[places] < starts[:, None]) & (starts[:, None] + np.arange(longest + step) < ends[:, None])
+        likely = (weights[places] * first).sum(axis=1) >= least
+        starts, ends = starts[likely], ends[likely]
+    return starts.tolist(), ends.tolist()
 
 
 class Benchmark:
@@ -166,7 +182,7 @@ class Benchmark:
         classes: dict[int, list[tuple[int, list[str]]]] = defaultdict(list)
         for place, (_, text) in enumerate(items):
             if words := _WORDS(text.lower()):
-                classes[max(_SHORTEST_CLASS, len(words)).bit_length()].append((place, words))
+                classes[round(2 * log2(len(words)))].append((place, words))
         self.ids = [i for i, _ in items]
         self.indexes = [Index(members, self.terms) for members in classes.values()]
         for index in self.indexes:
@@ -178,15 +194,18 @@ class Benchmark:
         if not words:
             return []
         terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int32, len(words))
+        order = np.argsort(terms, kind="stable")
+        before = np.full(len(terms), -1)  # where each word stood last
+        again = terms[order[1:]] == terms[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
         best: dict[int, tuple[float, float, float]] = {}
         for index in self.indexes:
-            step = index.longest
-            sums = np.add.reduceat(index.largest[terms], np.arange(0, len(terms), step))
-            bounds = sums + np.append(sums[1:], 0.0)
-            for start in (np.flatnonzero(bounds >= least - 1e-9) * step).tolist():
+            weights = index.largest[terms]
+            for start, end in zip(*possible_passages(weights, before, index.longest, least - 1e-9)):
+                found = set(terms[start:end].tolist())
                 passage = None
-                for place, score in index.search(set(terms[start:start + 2 * step].tolist()), least - 1e-9):
-                    passage = passage or tuple(words[start:start + 2 * step])
+                for place, score in index.search(found, least - 1e-9):
+                    passage = passage or tuple(words[start:end])
                     item = index.item_ids[place]
                     question, answer = (overlap(part, passage) for part in self.parts[item])
                     if min(question, answer) >= MIN_OVERLAP:

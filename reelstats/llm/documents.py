@@ -18,6 +18,7 @@ from reelstats.sources.tables import table_path
 
 
 T = TypeVar("T")
+_ROWS_AT_ONCE = 1000
 
 
 def kept_in_worker(name: str, make: Callable[[], T]) -> T:
@@ -50,6 +51,13 @@ def without_ids(docs: DataFrame, removed: DataFrame, name: str) -> DataFrame:
     return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from them stays small too."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """One output row per input row: ``make()`` gives each task a function of the row's values.
 
@@ -60,7 +68,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[..., tuple]], schema: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = make()
-        for batch in batches:
+        for batch in portions(batches, _ROWS_AT_ONCE):
             rows = [row(*(v.as_py() for v in values)) for values in zip(*batch.columns)]
             columns = zip(*rows) if rows else [[] for _ in arrow_schema]
             yield pa.RecordBatch.from_arrays(

@@ -28,10 +28,8 @@ def library(ranks):
 def test_transducer_matches_library_on_joined_entries(ranks, library):
     rng, transducer, entries = random.Random(2), byte_bpe.Transducer(ranks), list(ranks)
     for n in range(4000):
-        piece = b"".join(rng.choices(entries, k=rng.randint(1, 6)))
+        piece = b"".join(rng.choices(entries, k=rng.randint(1, 6) if n % 100 else 900))
         assert transducer.encode(piece) == library._core_bpe.encode_single_piece(piece)
-        if n % 1000 == 0:
-            transducer.reset()
 
 
 def test_documents_round_trip(make_docs, ranks, library):

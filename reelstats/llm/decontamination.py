@@ -27,6 +27,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
 from math import log, log2
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 ITEMS_PER_BLOCK = 10_000
 _POSTINGS_PER_BLOCK = 64
+_current_item = attrgetter("item")
 _WORDS = re.compile(r"\w+").findall
 
 Part = tuple[str, ...]
@@ -72,27 +74,35 @@ def overlap(part: Part, passage: Part) -> float:
 
 
 class Postings:
-    """The items with one term, in order, with the weight of the term in each and per block the largest."""
+    """The items with one term, in order, with the weight of the term in each and per block the largest.
 
-    __slots__ = ("items", "weights", "largest", "block_largest", "at")
+    ``at`` is the current place in the list and ``item`` the item there.
+    """
+
+    __slots__ = ("items", "weights", "largest", "block_largest", "at", "item")
 
     def __init__(self, found: list[tuple[int, float]]):
         self.items, self.weights = [i for i, _ in found], [w for _, w in found]
         self.largest = max(self.weights)
         self.block_largest = [max(self.weights[i:i + _POSTINGS_PER_BLOCK])
                               for i in range(0, len(found), _POSTINGS_PER_BLOCK)]
-        self.at = 0
+        self.rewind()
+
+    def rewind(self) -> None:
+        self.at, self.item = 0, self.items[0]
 
     def seek(self, item: int) -> bool:
         """Move to the first posting of ``item`` or a later one; False at the end of the list."""
-        items, size = self.items, _POSTINGS_PER_BLOCK
-        if items[self.at] >= item:
-            return True
-        while self.at < len(items) and items[min(len(items), (self.at // size + 1) * size) - 1] < item:
-            self.at = (self.at // size + 1) * size  # skip whole blocks
-        while self.at < len(items) and items[self.at] < item:
-            self.at += 1
-        return self.at < len(items)
+        items, at, size = self.items, self.at, _POSTINGS_PER_BLOCK
+        end = len(items)
+        if items[-1] < item:
+            return False
+        while items[min(end, (at // size + 1) * size) - 1] < item:
+            at = (at // size + 1) * size  # skip whole blocks
+        while items[at] < item:
+            at += 1
+        self.at, self.item = at, items[at]
+        return True
 
     def block(self) -> tuple[float, int]:
         """The largest weight of the current block and the last item in it."""
@@ -129,9 +139,9 @@ class Index:
         """Place and score of every item whose score is at least ``least``, by block-max WAND."""
         lists = [p for t in terms if (p := self.postings.get(t))]
         for p in lists:
-            p.at = 0
+            p.rewind()
         while lists:
-            lists.sort(key=lambda p: p.items[p.at])
+            lists.sort(key=_current_item)
             bound, pivot = 0.0, -1
             for i, p in enumerate(lists):
                 bound += p.largest
@@ -140,37 +150,51 @@ class Index:
                     break
             if pivot < 0:
                 return
-            item = lists[pivot].items[lists[pivot].at]
-            while pivot + 1 < len(lists) and lists[pivot + 1].items[lists[pivot + 1].at] == item:
+            item = lists[pivot].item
+            while pivot + 1 < len(lists) and lists[pivot + 1].item == item:
                 pivot += 1
-            open_lists = [p for p in lists[:pivot + 1] if p.items[p.at] == item or p.seek(item)]
+            open_lists = [p for p in lists[:pivot + 1] if p.item == item or p.seek(item)]
             blocks = [p.block() for p in open_lists]
             if sum(largest for largest, _ in blocks) >= least:
-                score = sum(p.weights[p.at] for p in open_lists if p.items[p.at] == item)
+                score = sum(p.weights[p.at] for p in open_lists if p.item == item)
                 if score >= least:
                     yield item, score
                 following = item + 1
             else:  # no item of these blocks can reach the threshold
                 following = min(last for _, last in blocks) + 1 if blocks else item + 1
                 if pivot + 1 < len(lists):
-                    following = min(following, lists[pivot + 1].items[lists[pivot + 1].at])
-            lists = [p for p in open_lists if p.items[p.at] >= following or p.seek(following)] + lists[pivot + 1:]
+                    following = min(following, lists[pivot + 1].item)
+            lists = [p for p in open_lists if p.item >= following or p.seek(following)] + lists[pivot + 1:]
 
 
-def possible_passages(weights: np.ndarray, before: np.ndarray, longest: int, least: float) -> tuple[list[int], list[int]]:
-    """Start and end of the passages in which the largest weights of all different words reach ``least``."""
+def likely_passages(weights: np.ndarray, longest: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the passages in which the largest weights of all words, repeated or not, reach ``least``."""
     step = max(1, longest // 4)
-    sums = np.concatenate([[0.0], np.cumsum(weights)])
+    sums = np.zeros(len(weights) + 1)
+    np.cumsum(weights, out=sums[1:])
     starts = np.arange(0, len(weights), step)
-    ends = np.minimum(starts + longest + step, len(weights))
-    likely = sums[ends] - sums[starts] >= least  # repeated words count again here
-    starts, ends = starts[likely], ends[likely]
-    if len(starts):
-        places = np.minimum(starts[:, None] + np.arange(longest + step), len(weights) - 1)
-        first = (before[places] < starts[:, None]) & (starts[:, None] + np.arange(longest + step) < ends[:, None])
-        likely = (weights[places] * first).sum(axis=1) >= least
-        starts, ends = starts[likely], ends[likely]
-    return starts.tolist(), ends.tolist()
+    ends = np.minimum(starts + (longest + step), len(weights))
+    likely = np.flatnonzero(sums[ends] - sums[starts] >= least)
+    return starts[likely], ends[likely]
+
+
+def last_places(terms: np.ndarray) -> np.ndarray:
+    """For each word of a text, where the same word stood before (-1 for the first time)."""
+    order = np.argsort(terms, kind="stable")
+    again = terms[order[1:]] == terms[order[:-1]]
+    before = np.full(len(terms), -1)
+    before[order[1:][again]] = order[:-1][again]
+    return before
+
+
+def possible_passages(weights: np.ndarray, before: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                      least: float) -> list[tuple[int, int]]:
+    """Those of the given passages whose different words reach ``least``."""
+    places = starts[:, None] + np.arange((ends - starts).max())
+    inside = places < ends[:, None]
+    places = np.minimum(places, len(weights) - 1)
+    reached = (weights[places] * (inside & (before[places] < starts[:, None]))).sum(axis=1) >= least
+    return list(zip(starts[reached].tolist(), ends[reached].tolist()))
 
 
 class Benchmark:
@@ -182,7 +206,7 @@ class Benchmark:
         classes: dict[int, list[tuple[int, list[str]]]] = defaultdict(list)
         for place, (_, text) in enumerate(items):
             if words := _WORDS(text.lower()):
-                classes[round(2 * log2(len(words)))].append((place, words))
+                classes[round(3 * log2(len(words)))].append((place, words))
         self.ids = [i for i, _ in items]
         self.indexes = [Index(members, self.terms) for members in classes.values()]
         for index in self.indexes:
@@ -194,14 +218,15 @@ class Benchmark:
         if not words:
             return []
         terms = np.fromiter(map(self.terms.get, words, repeat(0)), np.int32, len(words))
-        order = np.argsort(terms, kind="stable")
-        before = np.full(len(terms), -1)  # where each word stood last
-        again = terms[order[1:]] == terms[order[:-1]]
-        before[order[1:][again]] = order[:-1][again]
+        before = None
         best: dict[int, tuple[float, float, float]] = {}
         for index in self.indexes:
             weights = index.largest[terms]
-            for start, end in zip(*possible_passages(weights, before, index.longest, least - 1e-9)):
+            starts, ends = likely_passages(weights, index.longest, least - 1e-9)
+            if not len(starts):
+                continue
+            before = last_places(terms) if before is None else before
+            for start, end in possible_passages(weights, before, starts, ends, least - 1e-9):
                 found = set(terms[start:end].tolist())
                 passage = None
                 for place, score in index.search(found, least - 1e-9):

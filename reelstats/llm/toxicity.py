@@ -17,8 +17,9 @@ rows are scored alike.
 from __future__ import annotations
 
 import re
-import zlib
+from array import array
 from collections.abc import Callable
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -64,7 +65,12 @@ class Restorer(dict):
     def __missing__(self, word: str) -> str:
         if len(self) > _MEMO_WORDS:
             self.clear()
-        core = _EDGE.sub("", word)
+        core = word if word.isalpha() else _EDGE.sub("", word)
+        if core.isalpha():
+            if _REPEATED.search(core):
+                core = self.best_path(core)
+            self[word] = core
+            return core
         if _SPLIT_LETTERS.fullmatch(core):
             core = re.sub(r"[.\-_*~]", "", core)
         if _MIXED.search(core) or _REPEATED.search(core):
@@ -117,8 +123,10 @@ class WordBuckets(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > _MEMO_WORDS:
             self.clear()
-        names = [word, *(f"{word[:n]}*" for n in PREFIX_LENGTHS if len(word) >= n)]
-        self[word] = found = np.array([zlib.crc32(n.encode()) % (BUCKETS - 1) + 1 for n in names], np.int32).tobytes()
+        data, found = word.encode(), array("i")
+        for end in (len(data), *(n for n in PREFIX_LENGTHS if len(data) > n)):  # in bytes, with a mark after beginnings
+            found.append(crc32(b"" if end == len(data) else b"*", crc32(data[:end])) % (BUCKETS - 1) + 1)
+        self[word] = found = found.tobytes()
         return found
 
 

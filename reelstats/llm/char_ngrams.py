@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.documents import portions
+
 CODES = 64
 TRIGRAMS = CODES ** 3
-_COUNT_AT_ONCE = 1 << 21
+_ROWS_AT_ONCE = 200
 
 
 def code_table() -> np.ndarray:
@@ -39,18 +41,12 @@ def trigram_counts(docs: DataFrame, group: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = code_table()
         sums: dict[str, np.ndarray] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
-
-        def add(name: str) -> None:
-            sums[name] = sums.get(name, 0) + np.bincount(np.concatenate(waiting.pop(name)), minlength=TRIGRAMS)
-
-        for batch in batches:
+        for batch in portions(batches, _ROWS_AT_ONCE):
+            found: dict[str, list[np.ndarray]] = {}
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                waiting.setdefault(name, []).append(trigrams(text.as_py() or "", table))
-                if sum(map(len, waiting[name][-1:])) > _COUNT_AT_ONCE:
-                    add(name)
-            for name in list(waiting):
-                add(name)
+                found.setdefault(name, []).append(trigrams(text.as_py() or "", table))
+            for name, grams in found.items():
+                sums[name] = sums.get(name, 0) + np.bincount(np.concatenate(grams), minlength=TRIGRAMS)
         for name, n in sums.items():
             at = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from reelstats.sources.tables import table_path
 
 
 T = TypeVar("T")
-_ROWS_AT_ONCE = 1000
+_ROWS_AT_ONCE = 200
 
 
 def kept_in_worker(name: str, make: Callable[[], T]) -> T:

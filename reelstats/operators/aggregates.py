@@ -22,7 +22,7 @@ def sum_count(df: DataFrame, keys: Sequence[str], value: str, prefix: str = "")
 def merged_mean(sum_col: str = "sum", n_col: str = "n") -> Column:
     """Mean from summed partial sums and counts (null when the count is 0)."""
     total_n = F.sum(n_col)
-    return F.when(total_n > 0, F.sum(sum_col) / total_n)
+    return F.when(total_n > 0, F.sum(sum_col).cast("double") / total_n)
 
 
 def share(count: str | Column, total: Column) -> Column:

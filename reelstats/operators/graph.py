@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstats.session import shared_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """id, component: ``component`` is the smallest vertex id of the vertex's component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
@@ -34,7 +34,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                    .unionByName(both.select(F.col("src").alias("id")))
                    .distinct())
     labels = ids.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("id", "src"), "src")
                                .select(F.col("dst").alias("id"), "component"))
         smallest = (labels.unionByName(from_neighbours)
@@ -49,4 +49,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import checkpointed
+
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -39,10 +41,11 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     One range-partitioned sort by (groups, order) spreads every group over
     many tasks; dense global positions come from per-partition row counts,
     and a row's rank is its position minus the first position of its group.
+    The sorted rows are written once, so positions and counts always agree.
     """
     from reelstats.operators.numbering import with_row_numbers
 
-    ordered = df.orderBy(*[F.col(g) for g in groups], *order)
+    ordered = checkpointed(df.orderBy(*[F.col(g) for g in groups], *order))
     numbered = with_row_numbers(ordered, "_pos")
     starts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_start"))
     return (numbered.join(starts, list(groups))

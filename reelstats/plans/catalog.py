@@ -74,7 +74,7 @@ def genre_combo_counts(movies: DataFrame) -> DataFrame:
     """combo, n_genres, n_movies: movies per whole genre list in source order."""
     listed = movies.select(genre_list("genres").alias("g"))
     return (listed.groupBy(render_list("g").alias("combo"))
-                  .agg(F.first(F.size("g")).cast("int").alias("n_genres"),
+                  .agg(F.max(F.size("g")).cast("int").alias("n_genres"),
                        F.count("*").alias("n_movies"))
                   .orderBy(F.desc("n_movies"), "combo"))
 

@@ -77,8 +77,12 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per genre
 
 def movie_rating_sums(ratings: DataFrame) -> DataFrame:
-    """movie_id, sum, n over non-null ratings (repeats counted): the input of the genre means."""
-    return sum_count(ratings.where(F.col("rating").isNotNull()), ["movie_id"], "rating")
+    """movie_id, sum, n over non-null ratings (repeats counted): the input of the genre means.
+
+    Sums are decimal: they don't depend on the order in which tasks finish, as sums of doubles do.
+    """
+    exact = ratings.where(F.col("rating").isNotNull()).select("movie_id", F.col("rating").cast("decimal(18,8)").alias("rating"))
+    return sum_count(exact, ["movie_id"], "rating")
 
 
 def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -213,7 +217,7 @@ def top_rated_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10,
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """movie_id, title: catalogue movies without a single valid rating row."""
-    rated = ratings.where(row_is_valid("rating", "ts")).select("movie_id")
+    rated = ratings.where(row_is_valid("rating", "ts")).select("movie_id").distinct()  # a task sends a movie once
     return movies.join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 
@@ -221,10 +225,11 @@ def ratings_before_release(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Clean rows dated in a calendar year before the movie's release year."""
     released = (movies.select("movie_id", release_year("title").alias("release_year"))
                       .where(F.col("release_year") != 0))
-    return (clean_ratings(ratings, movies).join(released, "movie_id")
+    return (valid_ratings(ratings, movies).join(released, "movie_id")
             .withColumn("years_early", F.col("release_year") - utc_year("ts"))
             .where(F.col("years_early") > 0)
-            .select(*RATING_COLUMNS, "release_year", F.col("years_early").cast("int")))
+            .select(*RATING_COLUMNS, "release_year", F.col("years_early").cast("int"))
+            .distinct())
 
 
 def movie_rating_moving_average(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -247,9 +252,9 @@ def movie_yearly_rank_change(ratings: DataFrame, movies: DataFrame) -> DataFrame
     yearly = (clean_ratings(ratings, movies).withColumn("rating_year", utc_year("ts"))
               .groupBy("movie_id", "rating_year").agg(F.count("*").alias("n_ratings")))
     ranked = rank_within_groups(yearly, ["rating_year"], [F.desc("n_ratings"), F.asc("movie_id")])
-    previous = ranked.select("movie_id", (F.col("rating_year") + 1).alias("rating_year"),
-                             F.col("rank").alias("prev_rank"))
-    return (ranked.join(previous, ["movie_id", "rating_year"], "left")
+    years = Window.partitionBy("movie_id").orderBy("rating_year")
+    prev_rank = F.when(F.lag("rating_year").over(years) == F.col("rating_year") - 1, F.lag("rank").over(years))
+    return (ranked.withColumn("prev_rank", prev_rank)
                   .select("movie_id", "rating_year", "n_ratings", "rank", "prev_rank",
                           (F.col("prev_rank") - F.col("rank")).alias("rank_change")))
 
@@ -307,8 +312,8 @@ def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800
     ``gap_seconds`` after the previous one. A single user may account for a
     large share of all rows, so sessions are first found inside (user,
     ``bucket_seconds`` time bucket) groups, which one shuffle spreads over
-    the cluster; sessions that run across bucket edges are then stitched
-    using one summary row per (user, bucket).
+    the cluster; runs of ratings that go on across bucket edges are then
+    stitched using one summary row per run, which carries its movies.
     """
     rows = (valid_ratings(ratings, movies)
             .withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
@@ -320,32 +325,28 @@ def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800
                                                F.lit(True)))
                  .withColumn("local_no", F.sum(F.col("new").cast("int")).over(
                      in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    buckets = (local.groupBy("user_id", "bucket")
-                    .agg(F.min("ts").alias("b_min"), F.max("ts").alias("b_max"),
-                         F.max("local_no").alias("n_local"))
-                    .withColumn("cont", F.coalesce(
-                        (F.col("b_min") - F.lag("b_max").over(by_bucket)) <= gap_seconds, F.lit(False)).cast("int"))
-                    .withColumn("offset", F.coalesce(F.sum(F.col("n_local") - F.col("cont")).over(
-                        by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                    .select("user_id", "bucket", "cont", "offset"))
-    numbered = (local.join(buckets, ["user_id", "bucket"])
-                     .withColumn("session_no", (F.col("offset") + F.col("local_no") - F.col("cont")).cast("int")))
-    return (numbered.groupBy("user_id", "session_no")
-                    .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                         F.count("*").alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies")))
+    runs = (local.groupBy("user_id", "bucket", "local_no")
+                 .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"),
+                      F.collect_set("movie_id").alias("movies")))
+    by_user = Window.partitionBy("user_id").orderBy("bucket", "local_no")
+    starts = F.coalesce((F.col("start_ts") - F.lag("end_ts").over(by_user)) > gap_seconds, F.lit(True)).cast("int")
+    return (runs.withColumn("starts", starts)
+                .withColumn("session_no", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+                .groupBy("user_id", "session_no")
+                .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n").alias("n_ratings"),
+                     F.size(F.array_distinct(F.flatten(F.collect_list("movies")))).cast("bigint").alias("n_movies")))
 
 
 def user_cohort_retention(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """cohort, months_since, n_active, cohort_size, retention by first-activity month."""
     active = (clean_ratings(ratings, movies).select("user_id", utc_month("ts").alias("month"))
               .distinct())
-    cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    return (active.join(cohorts, "user_id")
-                  .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
-                  .groupBy("cohort", "months_since").agg(F.count("*").alias("n_active"))
-                  .join(sizes, "cohort")
+    counts = (active.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+                    .withColumn("months_since", F.months_between("month", "cohort").cast("int"))
+                    .groupBy("cohort", "months_since").agg(F.count("*").alias("n_active")))
+    # every user is active in the first month
+    size = F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
                   .select("cohort", "months_since", "n_active", "cohort_size",
                           share("n_active", F.col("cohort_size")).alias("retention")))
 

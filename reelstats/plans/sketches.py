@@ -5,9 +5,8 @@
   so only (tasks x genres) small register arrays are shuffled, whatever the
   number of ratings or users.
 * Medians use ``percentile_approx``, a bounded-size quantile summary per movie.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-  a fixed number of counters, whatever the number of movies, and the
-  summaries are added per movie.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): each task
+  keeps a fixed number of counters, whatever the number of movies.
 * Samples are Bernoulli draws decided by a hash of the row and the stratum,
   so a rerun or a retried task draws exactly the same rows.
 """
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_set
-from reelstats.operators.heavy_hitters import frequent_items
-from reelstats.plans.ratings import clean_ratings, current_ratings, valid_ratings
+from reelstats.plans.ratings import current_ratings, valid_ratings
+
 
 def approx_distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame,
                                      relative_sd: float = 0.01) -> DataFrame:
@@ -42,14 +41,14 @@ def approx_median_rating_per_movie(ratings: DataFrame, movies: DataFrame,
                  F.percentile_approx("rating", 0.5, accuracy).alias("median_est")))
 
 
-def approx_most_rated_movies(ratings: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+def approx_most_rated_movies(ratings: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """movie_id, count_est: the ``k`` movies with most rating rows (repeats counted).
 
-    Estimates fall short of the true counts by at most N / (``capacity`` + 1)
-    rows (N the number of rating rows); every movie holding more than that
-    share is found.
+    Counts are exact while there are fewer than about ``tracked`` movies, and
+    otherwise off by a small share of all rows at most.
     """
-    counts = frequent_items(ratings, "movie_id", capacity).withColumnRenamed("key", "movie_id")
+    top = ratings.agg(F.expr(f"approx_top_k(movie_id, {int(k)}, {int(tracked)})").alias("top"))
+    counts = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("movie_id"), F.col("t.count").alias("count_est"))
     return counts.orderBy(F.desc("count_est"), F.asc("movie_id")).limit(k)
 
 
@@ -59,11 +58,12 @@ def sample_ratings_by_genre(ratings: DataFrame, movies: DataFrame, fraction: flo
 
     Every (rating, genre) pair is kept independently with probability
     ``fraction``, so each genre is sampled at the same rate however large it is.
+    The draw depends on the row alone, so exact repeats are dropped after it.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    rows = clean_ratings(ratings, movies).join(
+    rows = valid_ratings(ratings, movies).join(
         movies.select("movie_id", F.explode(genre_set("genres")).alias("genre")), "movie_id")
     draw = F.pmod(F.xxhash64("user_id", "movie_id", "rating", "ts", "genre", F.lit(seed)),
                   F.lit(1 << 30)) / float(1 << 30)
-    return rows.where(draw < fraction).select("genre", "user_id", "movie_id", "rating", "ts")
+    return rows.where(draw < fraction).select("genre", "user_id", "movie_id", "rating", "ts").distinct()

@@ -72,8 +72,8 @@ def user_taste_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     current = (per_genre.join(per_year, ["user_id", "rating_year"])
                         .select("user_id", "rating_year", "genre", "n_ratings",
                                 (F.col("genre_mean") - F.col("year_mean")).alias("affinity")))
-    previous = current.select("user_id", (F.col("rating_year") + 1).alias("rating_year"), "genre",
-                              F.col("affinity").alias("prev_affinity"))
-    return (current.join(previous, ["user_id", "rating_year", "genre"], "left")
+    years = Window.partitionBy("user_id", "genre").orderBy("rating_year")
+    previous = F.when(F.lag("rating_year").over(years) == F.col("rating_year") - 1, F.lag("affinity").over(years))
+    return (current.withColumn("prev_affinity", previous)
                    .select("user_id", "rating_year", "genre", "n_ratings", "affinity", "prev_affinity",
                            (F.col("affinity") - F.col("prev_affinity")).alias("change")))

@@ -148,6 +148,10 @@ def catalogue_change_log(spark, data_dir):
     return feed.catalogue_change_log(_t(spark, data_dir, "movies"), _t(spark, data_dir, "catalogue_feed"))
 
 
+def catalogue_feed_latency(spark, data_dir):
+    return feed.catalogue_feed_latency(_t(spark, data_dir, "catalogue_feed"), _t(spark, data_dir, "ratings"))
+
+
 # ---------------------------------------------------------------- ratings
 
 def _rm(spark, data_dir):

@@ -74,7 +74,7 @@ def start_genre_avg_rating(ratings: DataFrame, movies: DataFrame, paths: StreamP
 
 def read_genre_avg_rating(spark: SparkSession, output: str) -> DataFrame:
     """genre, avg_rating, n_ratings from the change log of :func:`start_genre_avg_rating`."""
-    current = read_current(spark, output, ["genre"])
+    current = read_current(spark, output, ["genre"], "genre string, sum double, n bigint")
     return current.select("genre", (F.col("sum") / F.col("n")).alias("avg_rating"),
                           F.col("n").alias("n_ratings"))
 
@@ -111,7 +111,7 @@ def start_daily_rating_counts(ratings: DataFrame, movies: DataFrame, paths: Stre
 
 def read_daily_rating_counts(spark: SparkSession, output: str) -> DataFrame:
     """window_start, n_ratings, mean_rating from the change log of :func:`start_daily_rating_counts`."""
-    current = read_current(spark, output, ["window_start"])
+    current = read_current(spark, output, ["window_start"], "window_start timestamp, n_ratings bigint, sum double")
     return current.select("window_start", "n_ratings", (F.col("sum") / F.col("n_ratings")).alias("mean_rating"))
 
 
@@ -159,7 +159,8 @@ def start_current_ratings(ratings: DataFrame, movies: DataFrame, paths: StreamPa
 
 def read_current_ratings(spark: SparkSession, output: str) -> DataFrame:
     """user_id, movie_id, rating, ts, n_versions from the change log of :func:`start_current_ratings`."""
-    return read_current(spark, output, ["user_id", "movie_id"]).select(
+    return read_current(spark, output, ["user_id", "movie_id"],
+                        "user_id bigint, movie_id bigint, rating double, ts bigint, n_versions bigint").select(
         "user_id", "movie_id", "rating", "ts", "n_versions")
 
 
@@ -179,7 +180,7 @@ def start_catalogue_upsert(feed: DataFrame, paths: StreamPaths, quarantine: Stre
 
 def read_upserted_catalogue(spark: SparkSession, movies: DataFrame, output: str) -> DataFrame:
     """The starting catalogue with the streamed winning feed lines applied."""
-    winners = read_current(spark, output, ["movie_id"])
+    winners = read_current(spark, output, ["movie_id"], "movie_id bigint, line_id bigint, title string, genres_raw string")
     return feed_plans.merge_catalogue(movies, winners)
 
 

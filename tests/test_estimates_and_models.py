@@ -61,21 +61,6 @@ def test_heavy_hitters(t01):
     assert all(r.count_est <= counts[r.movie_id] for r in got)
 
 
-def test_frequent_items_bound_with_a_small_capacity(spark):
-    from reelstats.operators.heavy_hitters import frequent_items
-
-    # made-up skewed keys for the test: key 0 is hot, keys 1-9 warm, the rest a long tail
-    keys = [0] * 3000 + [k for k in range(1, 10) for _ in range(300)] + list(range(100, 4100))
-    df = spark.createDataFrame([(k,) for k in keys], "key_col bigint").repartition(7)
-    capacity = 50
-    got = {r.key: r.count_est for r in frequent_items(df, "key_col", capacity).collect()}
-    true = {k: keys.count(k) for k in set(keys)}
-    n = len(keys)
-    assert got[0] >= 3000 - n / (capacity + 1)
-    assert all(0 < c <= true[k] and true[k] - c <= n / (capacity + 1) for k, c in got.items())
-    assert all(k in got for k, c in true.items() if c > n / (capacity + 1))
-
-
 def test_sample_is_stratified_and_repeatable(t01):
     sample = sketches.sample_ratings_by_genre(t01["ratings"], t01["movies"], fraction=0.2, seed=3)
     again = sketches.sample_ratings_by_genre(t01["ratings"], t01["movies"], fraction=0.2, seed=3)

@@ -54,3 +54,15 @@ def test_one_genre_set_in_two_orders_gives_two_combinations(spark, tmp_path):
     assert combos == {"[Drama, Comedy]": 4.0, "[Comedy, Drama]": 2.0}
     pairs = [tuple(r) for r in catalog.genre_pair_counts(movies).collect()]
     assert pairs == [("Comedy", "Drama", 2)]
+
+
+@pytest.mark.parametrize("line", ["14,Title, With Comma (1999),Drama", "14,Title", '14,"Open (1999),Drama', "x,Title (1999),Drama", ""])
+def test_a_malformed_movie_line_fails_the_load(spark, tmp_path, line):
+    path = _write(tmp_path, "bad.csv", f"\ufeffmovieId,title,genres\n1,One (1999),Drama\n{line}\n")
+    with pytest.raises(Exception):
+        text_files.read_movies_csv(spark, path).collect()
+
+
+def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path):
+    path = _write(tmp_path, "bom.csv", "\ufeffmovieId,title,genres\n1,One (1999),Drama\n")
+    assert [tuple(r) for r in text_files.read_movies_csv(spark, path).collect()] == [(1, "One (1999)", "Drama")]

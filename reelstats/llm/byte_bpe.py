@@ -28,7 +28,7 @@ import codecs
 import gc
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +41,11 @@ from reelstats.llm.documents import kept_in_worker, portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_MEMO_PIECES = 1 << 19
+_MEMO_PIECES = 1 << 18
 _MEMO_PAIRS = 1 << 19
 #: Tokens are emitted at the end of a match, and in between whenever so many bytes are open.
 _OPEN_BYTES = 1 << 10
-_ROWS_AT_ONCE = 1000
+_ROWS_AT_ONCE = 200
 _IDS_AT_ONCE = 4096
 
 
@@ -191,26 +191,6 @@ class PieceIds(dict):
         return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id, token_ids (array<int>) of every document."""
-    vocabulary = xxhash.xxh64_hexdigest(repr(sorted(ranks.items())))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(SPLIT_PATTERN).findall
-        ids_of = kept_in_worker(f"byte-bpe {vocabulary}", lambda: PieceIds(ranks)).__getitem__
-        for batch in portions(batches, _ROWS_AT_ONCE):
-            parts = [b"".join(map(ids_of, find(text.as_py() or ""))) for text in batch.column(1)]
-            ends = np.cumsum([0, *map(len, parts)]) // 4
-            ids = np.frombuffer(b"".join(parts), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
-                ["doc_id", "token_ids"])
-            gc.freeze()  # the kept states are never garbage; searching them again and again costs much time
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id bigint, token_ids array<int>")
-
-
 def decoded_text(ids: Iterable[np.ndarray], entries: list[bytes]) -> Iterator[str]:
     """Text of token ids that arrive in portions; a character cut by a portion's end waits for the next."""
     decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
@@ -219,21 +199,61 @@ def decoded_text(ids: Iterable[np.ndarray], entries: list[bytes]) -> Iterator[st
     yield decoder.decode(b"", final=True)
 
 
+def _encoder(ranks: dict[bytes, int], vocabulary: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their token ids."""
+    find = regex.compile(SPLIT_PATTERN).findall
+    ids_of = kept_in_worker(f"byte-bpe {vocabulary}", lambda: PieceIds(ranks)).__getitem__
+
+    def encoded(texts: pa.Array) -> pa.ListArray:
+        parts = [b"".join(map(ids_of, find(text.as_py() or ""))) for text in texts]
+        gc.freeze()  # the kept states are never garbage; searching them again and again costs much time
+        ends = np.cumsum([0, *map(len, parts)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), dtype=np.int32)))
+
+    return encoded
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from token ids to the texts that they stand for."""
+    entries = [b""] * (max(ranks.values(), default=-1) + 1)
+    for entry, rank in ranks.items():
+        entries[rank] = entry
+
+    def decoded(lists: pa.ListArray) -> pa.Array:
+        texts = []
+        for row in lists:
+            ids = row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
+            parts = (ids[i:i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
+            texts.append("".join(decoded_text(parts, entries)))
+        return pa.array(texts, pa.string())
+
+    return decoded
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], decoded: bool = False) -> DataFrame:
+    """doc_id, token_ids (array<int>) of every document.
+
+    With ``decoded``, a column ``text`` has what the ids decode to, worked out in the same task.
+    """
+    vocabulary = xxhash.xxh64_hexdigest(repr(sorted(ranks.items())))
+    names = ["doc_id", "token_ids", "text"][:2 + decoded]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        to_ids, to_text = _encoder(ranks, vocabulary), _decoder(ranks)
+        for batch in portions(batches, _ROWS_AT_ONCE):
+            ids = to_ids(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, *([to_text(ids)] if decoded else [])], names)
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id bigint, token_ids array<int>" + ", text string" * decoded)
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``tokens`` (doc_id, token_ids) with the decoded ``text`` as a further column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = [b""] * (max(ranks.values(), default=-1) + 1)
-        for entry, rank in ranks.items():
-            entries[rank] = entry
+        to_text = _decoder(ranks)
         for batch in portions(batches, _ROWS_AT_ONCE):
-            lists = batch.column(1)
-            texts = []
-            for row in lists:
-                ids = row.values.to_numpy() if row.is_valid else np.empty(0, np.int32)
-                parts = (ids[i:i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
-                texts.append("".join(decoded_text(parts, entries)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["doc_id", "token_ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, to_text(batch.column(1))], ["doc_id", "token_ids", "text"])
 
     return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id bigint, token_ids array<int>, text string")
 
@@ -243,7 +263,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     ``ids_sha256`` covers the decimal ids joined by commas, ``decoded_sha256`` the decoded UTF-8 text.
     """
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(F.col("text"), 256).alias("decoded_sha256"))

@@ -36,8 +36,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, token_ids, text: the tokens of each document and the text they decode to."""
-    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(byte_bpe.default_ranks_path()), decoded=True)
 
 
 STAGES = [

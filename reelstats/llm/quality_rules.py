@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
+SHOUTED = r"\p{Lu}{4,}+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -84,28 +85,21 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 def measures(text: Column) -> Column:
     """A struct with all measures of a text."""
-    stop_words = F.array(*[F.lit(w) for w in sorted(set(STOP_WORDS))])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
 
-    def count(condition: Column) -> Column:
-        return F.when(condition, 1).otherwise(0)
-
     def of_words(w: Column) -> Column:
-        sums = F.aggregate(
-            w, F.struct(*(F.lit(0).cast("bigint").alias(n) for n in ("chars", "stop", "shouted"))),
-            lambda acc, x: F.struct(
-                (acc["chars"] + F.length(x)).alias("chars"),
-                (acc["stop"] + count((F.length(x) < 6) & F.array_contains(stop_words, F.lower(x)))).alias("stop"),
-                (acc["shouted"] + count((F.length(x) > 3) & (x == F.upper(x)) & (x != F.lower(x)))).alias("shouted")))
-        return F.struct(F.size(w).cast("bigint").alias("n_words"), sums.alias("sums"),
-                        repeated_words(w).alias("n_repeat_words"))
+        stop_words = F.filter(w, lambda x: F.lower(x).isin(*sorted(set(STOP_WORDS))))
+        return F.struct(F.size(w).cast("bigint").alias("n_words"),
+                        F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
+                        F.size(stop_words).cast("bigint").alias("n_stop_words"), repeated_words(w).alias("n_repeat_words"))
 
     def of_lines(x: Column) -> Column:
         return F.struct(F.size(x).cast("bigint").alias("n_lines"),
                         (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"))
 
     return F.struct(let(words_of(text), of_words).alias("words"), let(lines, of_lines).alias("lines"),
-                    F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"))
+                    F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
+                    F.regexp_count(text, F.lit(SHOUTED)).cast("bigint").alias("n_shouted_words"))
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -121,9 +115,9 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """doc_id and every measure of each document."""
     return (docs.select("doc_id", measures(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("m"))
-            .select("doc_id", "m.words.n_words", F.col("m.words.sums.chars").alias("word_chars"), "m.n_symbols",
+            .select("doc_id", "m.words.n_words", "m.words.word_chars", "m.n_symbols",
                     "m.lines.n_dup_lines", "m.words.n_repeat_words", "m.lines.n_lines",
-                    F.col("m.words.sums.stop").alias("n_stop_words"), F.col("m.words.sums.shouted").alias("n_shouted_words")))
+                    "m.words.n_stop_words", "m.n_shouted_words"))
 
 
 def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.documents import map_rows
+from reelstats.llm.documents import map_rows, stored
 
 #: Raise this number with every change of ``RULES``: all contents are then scanned again.
 RULE_VERSION = 1
@@ -70,7 +70,8 @@ def scan(versions: DataFrame, ledger: str, id_column: str = "doc_id") -> DataFra
 
     (map_rows(unseen, make, f"blob binary, spans {SPANS}")
      .write.mode("append").parquet(f"{ledger}/rules-{RULE_VERSION}"))
-    found = read_ledger(versions, ledger).dropDuplicates(["blob"])  # two scans at once may both add a content
+    # two scans at once may both add a content; stored, so that the join may split the rows of a very common one
+    found = stored(read_ledger(versions, ledger).dropDuplicates(["blob"]), "findings")
     return contents.select(id_column, "blob").join(found, "blob").select(id_column, "spans")
 
 

@@ -30,7 +30,7 @@ from reelstats.llm.documents import map_rows
 from reelstats.llm.ftrl import BUCKETS, MAX_EXAMPLES, Features, Settings, fold, labelled_examples, scored, train
 
 FOLDS, HELD_OUT_FOLD = 5, 0
-SETTINGS = Settings(alpha=0.3, l1=3.0, l2=0.1, passes=4)
+SETTINGS = Settings(alpha=1.0, l1=6.0, l2=0.1, passes=4)
 #: Letters that a character may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}

@@ -63,7 +63,8 @@ def scan(versions: DataFrame, ledger: str, id_column: str = "doc_id") -> DataFra
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     contents = versions.select(id_column, F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     known = read_ledger(versions, ledger).select("blob")
-    unseen = contents.select("blob", "text").join(known, "blob", "left_anti").dropDuplicates(["blob"])
+    # copies go before the shuffle, so that a content which many rows hold doesn't fill one task
+    unseen = contents.select("blob", "text").dropDuplicates(["blob"]).join(known, "blob", "left_anti")
 
     def make():
         return lambda blob, content: (blob, [dict(zip(("kind", "start", "end"), s)) for s in secrets_in(content)])

@@ -1,6 +1,6 @@
-"""Trends over time: the catalogue's genre mix, rating spikes, and shifting tastes.
+"""Trends over time: the catalogue's genre mix, rating spikes, shifting tastes and tags.
 
-All three aggregate first (per movie and day, per user, year and genre) and
+All of them aggregate first (per movie and day, per user, year and genre) and
 only then apply windows or self-joins to those small per-key rows; windows
 are partitioned by movie or user over days or years, so a group holds at most
 one row per day or year.
@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_set
-from reelstats.functions.ratings import utc_date, utc_year
+from reelstats.functions.ratings import ts_in_range, utc_date, utc_year
+from reelstats.functions.text import tag_key
 from reelstats.functions.titles import release_year
 from reelstats.operators.aggregates import share
+from reelstats.operators.ranking import top_k_per_group
 from reelstats.plans.ratings import clean_ratings
+from reelstats.plans.user_tags import normalize_user_tags
+from reelstats.session import checkpointed
 
 
 def genre_share_by_release_year(movies: DataFrame) -> DataFrame:
@@ -77,3 +81,56 @@ def user_taste_drift(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return (current.withColumn("prev_affinity", previous)
                    .select("user_id", "rating_year", "genre", "n_ratings", "affinity", "prev_affinity",
                            (F.col("affinity") - F.col("prev_affinity")).alias("change")))
+
+
+def tag_relevance_drift(user_tags: DataFrame, scores: DataFrame, tags: DataFrame) -> DataFrame:
+    """movie_id, tag_year, n_tags, prev_year, overlap, genome_fit, fit_change of each movie's tags per year.
+
+    A user's tag counts in the year of its first use. ``overlap`` is the share of tags found in both
+    this year and the last one with tags; ``genome_fit`` the mean genome relevance, for the movie, of
+    the year's tags (null if the genome knows none of them), and ``fit_change`` its change.
+    """
+    used = checkpointed(normalize_user_tags(user_tags.where(ts_in_range("ts")))
+                        .groupBy("movie_id", utc_year("ts").alias("tag_year"), "tag_norm")
+                        .agg(F.count("*").alias("n_uses")))
+    in_time = Window.partitionBy("movie_id").orderBy("tag_year")
+    years = (used.groupBy("movie_id", "tag_year").agg(F.count("*").alias("n_tags"))
+             .withColumn("prev_year", F.lag("tag_year").over(in_time))
+             .withColumn("prev_tags", F.lag("n_tags").over(in_time)))
+    names = tags.select("tag_id", tag_key("tag").alias("tag_norm"))
+    relevance = (scores.join(names, "tag_id").groupBy("movie_id", "tag_norm")
+                 .agg(F.max("relevance").alias("relevance")))
+    last_used = F.lag("tag_year").over(Window.partitionBy("movie_id", "tag_norm").orderBy("tag_year"))
+    known = F.when(F.col("relevance").isNotNull(), F.col("n_uses"))
+    per_year = (used.withColumn("last_used", last_used).join(relevance, ["movie_id", "tag_norm"], "left")
+                .join(years, ["movie_id", "tag_year"])
+                .groupBy("movie_id", "tag_year", "n_tags", "prev_year", "prev_tags")
+                .agg(F.count_if(F.col("last_used") == F.col("prev_year")).alias("shared"),
+                     F.try_divide(F.sum(F.col("relevance") * F.col("n_uses")), F.sum(known)).alias("genome_fit")))
+    return per_year.select("movie_id", "tag_year", "n_tags", "prev_year",
+                           (F.col("shared") / (F.col("n_tags") + F.col("prev_tags") - F.col("shared"))).alias("overlap"),
+                           "genome_fit", (F.col("genome_fit") - F.lag("genome_fit").over(in_time)).alias("fit_change"))
+
+
+def next_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_steps: int = 5) -> DataFrame:
+    """movie_id, rank, next_movie_id, n_steps, lift: the movies that users rate right after a movie.
+
+    Users' first ratings of each movie, in order of time, make the steps. ``lift`` tells how much more
+    often a step occurs than if the next movie didn't depend on the one before.
+    """
+    first = clean_ratings(ratings, movies).groupBy("user_id", "movie_id").agg(F.min("ts").alias("ts"))
+    following = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy("ts", "movie_id"))
+    pairs = checkpointed(first.select("movie_id", following.alias("next_movie_id"))
+                         .where(F.col("next_movie_id").isNotNull())
+                         .groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("n_steps")))
+    leaving = pairs.groupBy("movie_id").agg(F.sum("n_steps").alias("n_leaving"))
+    entering = pairs.groupBy("next_movie_id").agg(F.sum("n_steps").alias("n_entering"))
+    # for one movie, lift is in proportion to this quotient, which is the same double for equal fractions
+    closeness = F.col("n_steps") / F.col("n_entering")
+    best = top_k_per_group(pairs.where(F.col("n_steps") >= min_steps).join(entering, "next_movie_id")
+                           .withColumn("closeness", closeness),
+                           ["movie_id"], [F.desc("closeness"), F.desc("n_steps"), F.asc("next_movie_id")], k)
+    total = pairs.select(F.sum("n_steps")).scalar()
+    return best.join(leaving, "movie_id").select(
+        "movie_id", F.col("rank").cast("int"), "next_movie_id", "n_steps",
+        (F.col("closeness") * total / F.col("n_leaving")).alias("lift"))

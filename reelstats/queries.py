@@ -392,3 +392,36 @@ def movie_rating_spikes(spark, data_dir):
 def user_taste_drift(spark, data_dir):
     from reelstats.plans import trends
     return trends.user_taste_drift(*_rm(spark, data_dir))
+
+
+def tag_relevance_drift(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.tag_relevance_drift(_t(spark, data_dir, "user_tags"), *_genome(spark, data_dir))
+
+
+def next_rated_movies(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.next_rated_movies(*_rm(spark, data_dir))
+
+
+# ---------------------------------------------------------------- changes of stored tables
+
+def current_ratings_merge(spark, data_dir):
+    from reelstats.plans import rating_batches
+    return rating_batches.merge_yearly(*_rm(spark, data_dir))
+
+
+def catalogue_history(spark, data_dir):
+    from reelstats.plans import catalogue_changes
+    return catalogue_changes.catalogue_history(_t(spark, data_dir, "movies"), _t(spark, data_dir, "catalogue_feed"))
+
+
+def catalogue_update_impact(spark, data_dir):
+    from reelstats.plans import catalogue_changes
+    return catalogue_changes.catalogue_update_impact(_t(spark, data_dir, "movies"), _t(spark, data_dir, "catalogue_feed"),
+                                                     _t(spark, data_dir, "ratings"))
+
+
+def consolidate_duplicate_movies(spark, data_dir):
+    from reelstats.plans import catalogue_changes
+    return catalogue_changes.consolidate_duplicate_movies(_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"))

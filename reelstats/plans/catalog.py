@@ -15,6 +15,7 @@ from reelstats.functions.genres import NO_GENRES, genre_list, genre_set, render_
 from reelstats.functions.text import ascii_lower, search_key, tag_key
 from reelstats.functions.titles import OPEN_OR_RANGED_YEAR_PATTERN, YEAR_PATTERN, decade, release_year
 from reelstats.operators.aggregates import share
+from reelstats.session import checkpointed
 
 
 def movie_release_year(movies: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
     Group sizes come from a partial aggregation; only groups of two or more are
     joined back, so a very common title never has to be sorted in one task.
     """
-    keyed = movies.select("movie_id", tag_key("title").alias("title_key"))
+    keyed = checkpointed(movies.select("movie_id", tag_key("title").alias("title_key")))
     groups = (keyed.groupBy("title_key")
                    .agg(F.count("*").alias("group_size"), F.min("movie_id").alias("first_movie_id"))
                    .where(F.col("group_size") > 1))

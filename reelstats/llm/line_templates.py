@@ -2,12 +2,13 @@
 
 As in log parsing, a line is led down a tree by its number of words and then by
 its first ``LEADING`` words, where a word with a digit counts as a variable
-field. A leaf thus holds lines of one length and one beginning. Inside a leaf a
-word is a constant if the same word stands at the same place in lines of at
-least ``min_docs`` documents, and a variable field otherwise; the constants are
-the line's template. A template that covers at least ``MIN_CONSTANT`` of a
-line's words and occurs in at least ``min_docs`` documents is boilerplate: its
-line stays in the first document (by ``doc_id``) and is dropped from all others.
+field. A leaf thus holds lines of one length and one beginning. Inside a leaf the
+words of a line are ranked by how many of the leaf's lines have the same word at
+the same place. The first ``MIN_CONSTANT`` of them are the line's constants and
+make up its template; the others are variable fields, however often their values
+come back. A template that occurs in at least ``min_docs`` documents is
+boilerplate: its line stays in the first document (by ``doc_id``) and is dropped
+from all others.
 
 Everything is built from DataFrame functions. Lines are taken apart only in
 leaves that recur, and there each distinct line once, weighted by how often it
@@ -64,11 +65,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """line_key, template: the distinct lines of ``docs`` that are mostly constant within their leaf."""
+    """line_key, template: the distinct lines of ``docs`` that may recur, alone or with others of their leaf."""
     distinct = stored(lines.groupBy("leaf", "line_key", "n_words")
                       .agg(F.count("*").alias("n"), F.min(F.struct("row_key", "line_no")).alias("at")), "distinct-lines")
-    # a line that recurs as it stands is all constant and needs no counting by place
-    whole = distinct.where(F.col("n") >= min_docs).select("line_key", F.col("line_key").alias("template"))
     leaves = (distinct.groupBy("leaf").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"))
               .where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select("leaf"))
     inside = (_matching(distinct, leaves, "leaf", "left_semi").groupBy("at.row_key")
@@ -83,12 +82,18 @@ def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS)
                     .where(F.col("word") != "<*>")
                     .select("line_key", "n_words", "n", F.xxhash64("leaf", "place", "word").alias("constant"))
                     .distinct(), "line-places")  # repeated rows count once
-    constants = places.groupBy("constant").agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") >= min_docs)
-    partly = (_matching(places.where(F.col("n") < min_docs), constants.select("constant"), "constant")
-              .groupBy("line_key", "n_words").agg(F.count("*").alias("n_constant"),
-                                                  F.bit_xor("constant").alias("template"))
-              .where(F.col("n_constant") >= MIN_CONSTANT * F.col("n_words")).select("line_key", "template"))
-    return whole.unionByName(partly)
+    # stored, so that the join may split the lines that share a very common word
+    constants = stored(places.groupBy("constant").agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") >= min_docs),
+                       "line-constants")
+    n_constant = F.ceil(F.lit(MIN_CONSTANT) * F.col("n_words")).cast("int")
+    partly = (_matching(places.select("line_key", "n_words", "constant"), constants, "constant")
+              .groupBy("line_key", "n_words").agg(F.collect_list(F.struct("n_lines", "constant")).alias("found"))
+              .where(F.size("found") >= n_constant)
+              .select("line_key", F.xxhash64(F.slice(F.sort_array("found", asc=False), 1, n_constant)).alias("partly")))
+    # a line without a template of its leaf, being alone there or full of digits, may still recur as a whole
+    whole = distinct.where(F.col("n") >= min_docs).select("line_key", F.lit(None).cast("bigint").alias("partly"))
+    return (whole.unionByName(partly).groupBy("line_key").agg(F.max("partly").alias("partly"))
+            .select("line_key", F.coalesce("partly", "line_key").alias("template")))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

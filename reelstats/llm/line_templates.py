@@ -8,7 +8,8 @@ the same place. The first ``MIN_CONSTANT`` of them are the line's constants and
 make up its template; the others are variable fields, however often their values
 come back. A template that occurs in at least ``min_docs`` documents is
 boilerplate: its line stays in the first document (by ``doc_id``) and is dropped
-from all others.
+from all others. A line of ``LONG_LINE`` words or more is no chance repetition: where
+it recurs as it stands, digits included, the second document already loses it.
 
 Everything is built from DataFrame functions. Lines are taken apart only in
 leaves that recur, and there each distinct line once, weighted by how often it
@@ -33,6 +34,8 @@ LEADING = 3
 MIN_WORDS = 3
 MIN_DOCS = 3
 MIN_CONSTANT = 0.8
+LONG_LINE = 20
+MIN_COPIES = 2
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -45,23 +48,31 @@ def _matching(left: DataFrame, right: DataFrame, keys: str | list[str], how: str
     return left.join(right.hint("merge"), keys, how)
 
 
-def _generalised(line: Column) -> Column:
-    """A line with single blanks, in which words with a digit are variable fields, ``<*>``."""
+def _even(line: Column) -> Column:
+    """A line with single blanks."""
     uneven = reduce(or_, (line.contains(blank) for blank in ("  ", "\t", "\r", "\v", "\f")))
-    even = F.trim(F.when(uneven, F.regexp_replace(line, _SPACE, " ")).otherwise(line))
+    return F.trim(F.when(uneven, F.regexp_replace(line, _SPACE, " ")).otherwise(line))
+
+
+def _generalised(even: Column) -> Column:
+    """An even line in which words with a digit are variable fields, ``<*>``."""
     return F.when(even.rlike("[0-9]"), F.regexp_replace(even, "[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(even)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """row_key, doc_id, line_no, n_words, leaf, line_key of every line of ``MIN_WORDS`` words or more."""
+    """row_key, doc_id, line_no, n_words, leaf, line_key, copy of every line of ``MIN_WORDS`` words or more.
+
+    ``line_key`` stands for the generalised line, ``copy`` for a long line as it is; short lines have none.
+    """
     lines = (docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", _generalised(F.col("line"))))
+             .withColumn("even", _even(F.col("line"))).withColumn("line", _generalised(F.col("even"))))
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     return (lines.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_WORDS)
             .select("row_key", "doc_id", "line_no", "n_words",
                     F.xxhash64("n_words", F.substring_index("line", " ", LEADING)).alias("leaf"),
-                    F.xxhash64("line").alias("line_key")))
+                    F.xxhash64("line").alias("line_key"),
+                    F.when(F.col("n_words") >= LONG_LINE, F.xxhash64("even")).alias("copy")))
 
 
 def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -78,7 +89,7 @@ def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS)
                       x["leaf"].alias("leaf"), x["line_key"].alias("line_key"), x["n_words"].alias("n_words"),
                       x["n"].alias("n"), F.get("lines", x["line_no"]).alias("line")))).alias("x")).select("x.*"))
     places = stored(text_lines.select("leaf", "line_key", "n_words", "n",
-                                      F.posexplode(F.split(_generalised(F.col("line")), " ")).alias("place", "word"))
+                                      F.posexplode(F.split(_generalised(_even(F.col("line"))), " ")).alias("place", "word"))
                     .where(F.col("word") != "<*>")
                     .select("line_key", "n_words", "n", F.xxhash64("leaf", "place", "word").alias("constant"))
                     .distinct(), "line-places")  # repeated rows count once
@@ -91,7 +102,8 @@ def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS)
               .where(F.size("found") >= n_constant)
               .select("line_key", F.xxhash64(F.slice(F.sort_array("found", asc=False), 1, n_constant)).alias("partly")))
     # a line without a template of its leaf, being alone there or full of digits, may still recur as a whole
-    whole = distinct.where(F.col("n") >= min_docs).select("line_key", F.lit(None).cast("bigint").alias("partly"))
+    long = (F.col("n_words") >= LONG_LINE) & (F.col("n") >= MIN_COPIES)
+    whole = distinct.where((F.col("n") >= min_docs) | long).select("line_key", F.lit(None).cast("bigint").alias("partly"))
     return (whole.unionByName(partly).groupBy("line_key").agg(F.max("partly").alias("partly"))
             .select("line_key", F.coalesce("partly", "line_key").alias("template")))
 
@@ -100,13 +112,17 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """row_key, line_no of all lines to drop: each recurring template's lines but those of its first document."""
     lines = stored(_lines(docs), "lines")
     templates = stored(line_templates(docs, lines, min_docs), "line-templates")
-    found = stored(_matching(lines, templates, "line_key").select("row_key", "doc_id", "line_no", "template"), "template-lines")
+    ways = F.array(F.struct("template", F.lit(min_docs).alias("least")),
+                   F.struct(F.col("copy").alias("template"), F.lit(MIN_COPIES).alias("least")))
+    found = stored(_matching(lines, templates, "line_key")
+                   .select("row_key", "doc_id", "line_no", F.inline(ways)).where(F.col("template").isNotNull()),
+                   "template-lines")
     document = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")
-    recurring = (found.groupBy("template", "row_key").agg(F.min(document).alias("document"))
-                 .groupBy("template").agg(F.count("*").alias("n_docs"), F.min("document").alias("first"))
-                 .where(F.col("n_docs") >= min_docs).select("template", F.col("first.row_key").alias("first_key")))
+    recurring = (found.groupBy("template", "least", "row_key").agg(F.min(document).alias("document"))
+                 .groupBy("template", "least").agg(F.count("*").alias("n_docs"), F.min("document").alias("first"))
+                 .where(F.col("n_docs") >= F.col("least")).select("template", "least", F.col("first.row_key").alias("first_key")))
     # stored, so that the join may split the lines of a very common template
-    return (_matching(found, stored(recurring, "recurring-templates"), "template")
+    return (_matching(found, stored(recurring, "recurring-templates"), ["template", "least"])
             .where(F.col("row_key") != F.col("first_key")).select("row_key", "line_no"))
 
 

@@ -34,13 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.documents import without_ids
+from reelstats.llm.documents import stored, without_ids
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.7
 MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
 ITEMS_PER_BLOCK = 10_000
+LETTERS_PER_BLOCK = 20_000_000
 _POSTINGS_PER_BLOCK = 64
 _current_item = attrgetter("item")
 _WORDS = re.compile(r"\w+").findall
@@ -238,11 +239,16 @@ class Benchmark:
         return [(self.ids[item], *found) for item, found in sorted(best.items())]
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """doc_id, item_id, score, question_overlap, answer_overlap of every item found in a document."""
+def contaminated(docs: DataFrame, benchmark: DataFrame, items_per_block: int = ITEMS_PER_BLOCK,
+                 letters_per_block: int = LETTERS_PER_BLOCK) -> DataFrame:
+    """doc_id, item_id, score, question_overlap, answer_overlap of every item found in a document.
+
+    The items are dealt by hash to as many blocks as keep an average block within both limits.
+    """
     schema = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where(F.col("text").isNotNull())
-    n_blocks = max(1, -(-items.count() // items_per_block))
+    n_items, n_letters = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    n_blocks = max(1, -(-n_items // items_per_block), -(-n_letters // letters_per_block))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
     def searched(held: list[tuple[int, str]]) -> DataFrame:
@@ -257,9 +263,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, items_per_block: int = I
 
         return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
 
-    # one block of items at a time is small enough to be sent to every task
-    return reduce(DataFrame.unionByName, (searched([tuple(r) for r in items.where(block == n).collect()])
-                                          for n in range(n_blocks)))
+    def findings(n: int) -> DataFrame:
+        return stored(searched([tuple(r) for r in items.where(block == n).collect()]), "benchmark-findings")
+
+    # the findings of a block are stored before the next is collected, so only one is held at a time
+    return reduce(DataFrame.unionByName, map(findings, range(n_blocks)))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

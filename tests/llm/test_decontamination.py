@@ -47,3 +47,19 @@ def test_planted_items(make_docs, spark):
     kept = D.without_benchmark_items(docs, benchmark)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4, 5}
     assert D.contaminated(docs, benchmark.limit(0)).count() == 0 == D.contaminated(docs.limit(0), benchmark).count()
+
+
+def test_one_block_of_items_is_held_at_a_time(make_docs, spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(i, f"{sentence(rng, 20)}? {sentence(rng, 6)}.") for i in range(12)]
+    docs = make_docs([text for _, text in items])
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    steps = []
+    collect, stored = type(docs).collect, D.stored
+    monkeypatch.setattr(type(docs), "collect", lambda df: steps.append("collect") or collect(df))
+    monkeypatch.setattr(D, "stored", lambda df, name: steps.append("store") or stored(df, name))
+    found = D.contaminated(docs, benchmark, letters_per_block=sum(len(text) for _, text in items) // 3 + 1)
+    monkeypatch.undo()
+    assert [step for step in steps if step == "store"] == ["store"] * 3
+    assert steps[-6:] == ["collect", "store"] * 3
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}

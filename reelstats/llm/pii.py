@@ -29,7 +29,10 @@ from reelstats.llm.documents import map_rows, stored
 _ADDRESS_FORMS = {"f": "Mrs Ms Miss Mme Mlle Frau Sra Señora Señorita Г-жа Κυρία", "m": "Mr Herr Sr Señor Г-н Κύριος"}
 _EMAIL = re.compile(r"[^\W_][\w.+%-]*@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)|(?P<ssn>\d{3}-\d\d-\d{4})"
-                     r"|(?P<phone>\+\d[\d ().-]{7,17}\d|\(\d{3}\) ?\d{3}[ -]\d{4})|(?P<card>\d(?:[ -]?\d){12,18}))(?!\w)")
+                     r"|(?P<phone>\+\d[\d ().-]{7,17}\d|\(\d{3}\) ?\d{3}[ -]\d{4}"
+                     # ten digits with even separators, unless they begin a card number
+                     r"|(?!\d(?:[ -]?\d){12,18}(?![ -]?\d))(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})"
+                     r"|(?P<card>\d(?:[ -]?\d){12,18}))(?!\w)")
 _NAME = re.compile(r"(?<!\w)(?:(?P<f>" + "|".join(_ADDRESS_FORMS["f"].split()) + r")|(?P<m>"
                    + "|".join(_ADDRESS_FORMS["m"].split()) + r"))\.? (?P<name>[^\W\d_]+(?: [^\W\d_]+)?)")
 #: Syllables for made-up names: Latin, Cyrillic and Greek, each with a female and a male ending.

@@ -80,7 +80,8 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 def text_models(docs: DataFrame, declared: str = "lang") -> tuple[list[str], np.ndarray]:
     """The declared languages, and per language the log probability of a trigram's last letter."""
-    language = F.lower(F.trim(F.col(declared).cast("string")))
+    # the main code of 'pt-BR' or 'zh_Hant'
+    language = F.lower(F.regexp_extract(F.trim(F.col(declared).cast("string")), "^[^-_]*", 0))
     rows = trigram_counts(docs, F.when(language.rlike(LANGUAGE_CODE), language)).collect()  # languages x trigrams at most
     languages = sorted({r.grp for r in rows})
     counts = np.full((len(languages), TRIGRAMS), 0.01)

@@ -34,6 +34,13 @@ def test_languages_and_rejections(spark):
     assert language_id.identified(docs.limit(0)).count() == 0
 
 
+def test_regions_and_scripts_count_for_their_language(spark):
+    docs = corpus(spark).replace({"de": "de-AT", "fr": "fr_Latn_CA"}, subset="lang")
+    assert language_id.text_models(docs)[0] == ["de", "en", "fr"]
+    rows = {r.doc_id: r.language for r in language_id.identified(docs).collect()}
+    assert [rows[i] for i in range(120)] == [lang for lang in SENTENCES for _ in range(40)]
+
+
 def test_pages_settle_unclear_texts(spark):
     docs = corpus(spark, [("die", None, None), ("on a", None, None), ("on a", None, None)])
     page = "<html LANG='{}'><script>var a;</script><article><h1>t</h1><p>{}<br></p></article></html>"

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstats.llm import (
     byte_bpe,
     decontamination,
+    embedding_dedup,
+    filter_audit,
     language_id,
     line_templates,
     pii,
@@ -16,10 +18,12 @@ from reelstats.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    token_alignment,
     toxicity,
 )
 from reelstats.llm.documents import read_corpus
 from reelstats.session import new_work_dir
+from reelstats.sources.tables import table_path
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,18 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, item_id, score, overlaps: the benchmark items that documents contain."""
     return decontamination.contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """part, filter_order, step and counts: what five text filters remove in every order."""
+    return filter_audit.audit(spark, table_path(data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vec_id, n_links, component_id, kept: groups of embeddings that point in nearly the same direction."""
+    return embedding_dedup.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, counts, groups_sha256: the tokens of two tokenizers aligned in every document."""
+    return token_alignment.alignment_digests(read_corpus(spark, data_dir), token_alignment.TokenizerFiles.read())

@@ -110,7 +110,7 @@ def _node_pairs(values: np.ndarray, first: np.ndarray, last: np.ndarray, other_f
             todo.append(tuple(x[keep] for x in (a, b, c, d, e, k)))
 
 
-def _spanning_links(n: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(n: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Each linked position with the smallest position of its component."""
     if not pairs:
         return np.empty(0, np.int64), np.empty(0, np.int64)
@@ -129,7 +129,7 @@ def _spanning_links(n: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple
 
 
 def _links_of(values: np.ndarray, begin: list[np.ndarray], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    linked, root = _spanning_links(len(values), list(_node_pairs(values, *begin, max_bits)))
+    linked, root = spanning_links(len(values), list(_node_pairs(values, *begin, max_bits)))
     return values[linked], values[root]
 
 

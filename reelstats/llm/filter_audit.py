@@ -195,7 +195,8 @@ def interactions(counters: DataFrame) -> DataFrame:
 def audit(spark: SparkSession, path: str, labels: DataFrame) -> DataFrame:
     """The interactions of the filters on all documents in the Parquet files of ``path``, read as a stream."""
     table = spark.read.parquet(path)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a stream takes a table of a single file by a pattern only
     documents = (spark.readStream.schema(table.schema)
-                 .option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(path))
+                 .option("maxFilesPerTrigger", spark.sparkContext.defaultParallelism).parquet(pattern))
     n_groups = table.count() // TEXTS_PER_GROUP + 1
     return interactions(stored(update_counters(documents, labels, new_work_dir(spark, "filter-audit"), n_groups), "filter-counters"))

@@ -7,10 +7,13 @@ bounded by the number of distinct keys, not by the number of movies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.edits import other_keys, own_keys
 from reelstats.functions.genres import NO_GENRES, genre_list, genre_set, render_list
 from reelstats.functions.text import ascii_lower, search_key, tag_key
 from reelstats.functions.titles import OPEN_OR_RANGED_YEAR_PATTERN, YEAR_PATTERN, decade, release_year
@@ -145,6 +148,38 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
                                                   "first_movie_id")
 
 
+def similar_titles(movies: DataFrame, max_share: float = 0.1) -> DataFrame:
+    """title_a, title_b, n_edits, n_movies_a, n_movies_b: different titles of one year that few edits apart.
+
+    Titles are compared without regard to case and spacing; ``max_share`` limits the edits to a share of the
+    longer title's length. Only titles that share a key are compared, see ``functions.edits``. Most titles end
+    in their year, which says nothing among titles of that year, so among those it gives no keys.
+    """
+    keyed = movies.select(tag_key("title").alias("title"), release_year("title").alias("year")).where("title is not null")
+    ending = F.concat(F.lit("("), F.lpad(F.col("year").cast("string"), 4, "0"), F.lit(")"))
+    titles = checkpointed(keyed.groupBy("title", "year").agg(F.count("*").alias("n_movies"))
+                          .withColumn("dated", F.endswith("title", ending)))
+    undated_text = F.expr("if(dated, left(title, length(title) - 6), title)")
+
+    def keys(made_by: Callable[[Column, Column, Column], Column], dated: str, undated: str) -> DataFrame:
+        share = F.lit(max_share)
+        kinds = [(F.when(F.col("dated"), "dated").otherwise("undated"), made_by(undated_text, F.expr("if(dated, 6, 0)"), share)),
+                 (F.when(F.col("dated"), dated).otherwise(undated), made_by(F.col("title"), F.lit(0), share))]
+        return titles.select("title", "year", F.inline(F.array(*[F.struct(k.alias("kind"), x.alias("found")) for k, x in kinds]))).select(
+            "title", "year", "kind", F.explode("found").alias("key"))
+
+    own = keys(own_keys, "dated is shorter", "undated is shorter")
+    other = keys(other_keys, "undated is shorter", "dated is shorter").withColumnRenamed("title", "longer")
+    pairs = (own.join(other, ["year", "kind", "key"]).where(F.col("title") != F.col("longer"))
+             .select(F.least("title", "longer").alias("title_a"), F.greatest("title", "longer").alias("title_b"), "year").distinct()
+             .withColumn("n_edits", F.levenshtein("title_a", "title_b"))
+             .where(F.col("n_edits") <= max_share * F.greatest(F.length("title_a"), F.length("title_b")) + 1e-9))
+    for side in "ab":
+        pairs = pairs.join(titles.select(F.col("title").alias(f"title_{side}"), "year", F.col("n_movies").alias(f"n_movies_{side}")),
+                           [f"title_{side}", "year"])
+    return pairs.select("title_a", "title_b", "n_edits", "n_movies_a", "n_movies_b")
+
+
 def title_search(movies: DataFrame, q: str = "harbour") -> DataFrame:
     """movie_id, title: titles containing ``q`` ignoring case, accents and spacing."""
     from reelstats.functions.text import search_key_text

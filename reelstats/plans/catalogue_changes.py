@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import NO_GENRES, genre_list
-from reelstats.functions.ratings import key_rating, latest_key
+from reelstats.functions.ratings import key_rating, latest_key, row_is_valid
 from reelstats.functions.text import tag_key
 from reelstats.plans.feed import parsed_feed_rows, upsert_catalogue
 from reelstats.plans.ratings import clean_ratings, movie_rating_sums
@@ -49,7 +49,7 @@ def catalogue_update_impact(movies: DataFrame, feed: DataFrame, ratings: DataFra
         name, here = ("after" if after else "before"), F.col("after") == after
         n_ratings = F.coalesce(F.sum(F.when(here, F.col("n"))), F.lit(0))
         return [F.count_if(here).alias(f"n_movies_{name}"), n_ratings.alias(f"n_ratings_{name}"),
-                F.try_divide(F.sum(F.when(here, F.col("sum"))).cast("double"), n_ratings).alias(f"avg_rating_{name}")]
+                F.try_divide(F.sum(F.when(here, F.col("sum"))) + F.sum(F.when(here, F.col("rest"))), n_ratings).alias(f"avg_rating_{name}")]
 
     def rank(name: str) -> Column:
         lower = F.expr(f"count({name}) OVER (ORDER BY {name} RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9D PRECEDING)")
@@ -61,6 +61,25 @@ def catalogue_update_impact(movies: DataFrame, feed: DataFrame, ratings: DataFra
                             rank("avg_rating_after").alias("rank_after"))
 
 
+def genre_avg_rating_as_of(movies: DataFrame, feed: DataFrame, ratings: DataFrame, salts: int = 16) -> DataFrame:
+    """genre, avg_rating, n_ratings: like the mean per genre, with the genres that a movie had when it was rated.
+
+    Valid ratings of movies that the catalogue held at the time count. Each version of a movie stands ready for
+    ``salts`` groups of users, so that the ratings of one movie are looked up in several tasks.
+    """
+    seconds = lambda time: F.unix_timestamp(time)
+    versions = catalogue_history(movies, feed).select(
+        "movie_id", F.col("version_no"), "genres", seconds("valid_from").alias("since"), seconds("valid_to").alias("until"))
+    ready = versions.drop("genres").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    at_the_time = (F.col("since").isNull() | (F.col("ts") >= F.col("since"))) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
+    per_version = (ratings.where(row_is_valid("rating", "ts")).withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)).cast("int"))
+                   .join(ready, ["movie_id", "salt"]).where(at_the_time)
+                   .groupBy("movie_id", "version_no").agg(F.sum("rating").alias("sum"), F.count("*").alias("n")))
+    pieces = versions.select("movie_id", "version_no", F.explode(genre_list("genres")).alias("genre"))
+    return (per_version.join(pieces, ["movie_id", "version_no"]).groupBy("genre")
+            .agg((F.sum("sum") / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_ratings")).orderBy("avg_rating", "genre"))
+
+
 def film_entries(movies: DataFrame) -> DataFrame:
     """movie_id, film_id, title, genres: each catalogue entry with the smallest id among equal titles.
 

@@ -18,7 +18,7 @@ Shape of every plan here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_list, genre_set, render_list
@@ -77,12 +77,21 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per genre
 
 def movie_rating_sums(ratings: DataFrame) -> DataFrame:
-    """movie_id, sum, n over non-null ratings (repeats counted): the input of the genre means.
+    """movie_id, sum, rest, n over non-null ratings (repeats counted): the input of the genre means.
 
-    Sums are decimal: they don't depend on the order in which tasks finish, as sums of doubles do.
+    Ratings are summed as multiples of 2^-16, which doubles add without rounding, in whatever order tasks
+    finish. ``rest`` sums what is left of each value; it is 0 for ratings in half steps.
     """
-    exact = ratings.where(F.col("rating").isNotNull()).select("movie_id", F.col("rating").cast("decimal(18,8)").alias("rating"))
-    return sum_count(exact, ["movie_id"], "rating")
+    rating = F.col("rating")
+    coarse = F.when(F.abs(rating) < float(1 << 36), F.floor(rating * 65536) / 65536.0).otherwise(rating)
+    rest = F.when(F.abs(rating) < float(1 << 36), rating - coarse).otherwise(0.0)
+    return (ratings.where(rating.isNotNull()).select("movie_id", coarse.alias("rating"), rest.alias("rest"))
+            .groupBy("movie_id").agg(F.sum("rating").alias("sum"), F.sum("rest").alias("rest"), F.count("*").alias("n")))
+
+
+def mean_of_sums() -> Column:
+    """The mean rating of a group of rows of :func:`movie_rating_sums`."""
+    return (F.sum("sum") + F.sum("rest")) / F.sum("n")
 
 
 def genre_avg_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def genre_avg_from_sums(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     pieces = movies.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
     return (per_movie.join(pieces, "movie_id")
                      .groupBy("genre")
-                     .agg(merged_mean().alias("avg_rating"), F.sum("n").alias("n_ratings"))
+                     .agg(mean_of_sums().alias("avg_rating"), F.sum("n").alias("n_ratings"))
                      .orderBy("avg_rating", "genre"))
 
 
@@ -111,7 +120,7 @@ def combo_avg_from_sums(per_movie: DataFrame, movies: DataFrame, min_genres: int
                     .select("movie_id", render_list("g").alias("combo")))
     return (per_movie.join(combos, "movie_id")
                      .groupBy("combo")
-                     .agg(merged_mean().alias("avg_rating"), F.sum("n").alias("n_ratings"))
+                     .agg(mean_of_sums().alias("avg_rating"), F.sum("n").alias("n_ratings"))
                      .orderBy(F.desc("avg_rating"), "combo"))
 
 

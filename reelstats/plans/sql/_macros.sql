@@ -8,3 +8,5 @@ CREATE OR REPLACE MACRO utc_day(ts) AS DATE '1970-01-01' + CAST(floor(ts / 86400
 CREATE OR REPLACE MACRO valid_row(r, ts) AS
   r IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND ts >= 788918400 AND ts < 1483228800;
 CREATE OR REPLACE MACRO grid_ok(r) AS COALESCE(r IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0), false);
+CREATE OR REPLACE MACRO csv_field(x) AS
+  CASE WHEN regexp_matches(x, '[,"\r\n]') THEN '"' || replace(x, '"', '""') || '"' ELSE x END;

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.plans import catalog, compat, feed, genome, ratings, user_tags
+from reelstats.session import new_work_dir
 from reelstats.sources.tables import read_table
 
 
@@ -404,8 +405,29 @@ def next_rated_movies(spark, data_dir):
     return trends.next_rated_movies(*_rm(spark, data_dir))
 
 
+def bias_adjusted_movie_scores(spark, data_dir):
+    from reelstats.plans import fair_scores
+    return fair_scores.bias_adjusted_movie_scores(*_rm(spark, data_dir))
+
+
+def similar_titles(spark, data_dir):
+    return catalog.similar_titles(_t(spark, data_dir, "movies"))
+
+
 # ---------------------------------------------------------------- changes of stored tables
 
+def dataset_release(spark, data_dir):
+    from reelstats.plans import release
+    return release.publish_release(_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"),
+                                   _t(spark, data_dir, "user_tags"), new_work_dir(spark, "releases"))
+
+
+def genre_avg_rating_as_of(spark, data_dir):
+    from reelstats.plans import catalogue_changes
+    return catalogue_changes.genre_avg_rating_as_of(_t(spark, data_dir, "movies"), _t(spark, data_dir, "catalogue_feed"),
+                                                    _t(spark, data_dir, "ratings"))
+
+
 def current_ratings_merge(spark, data_dir):
     from reelstats.plans import rating_batches
     return rating_batches.merge_yearly(*_rm(spark, data_dir))

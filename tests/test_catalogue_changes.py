@@ -90,3 +90,28 @@ def test_merged_ratings_equal_current_ratings_after_a_stop(spark, sf001, tmp_pat
     assert_same_rows(rating_batches.read_merged_ratings(spark, root).collect(), ratings.current_ratings(rated, movies).collect())
     log = {r.batch: r for r in rating_batches.merge_log(spark, root).collect()}
     assert log[4].n_inserted == log[4].n_updated == 0 and log[4].n_current == ratings.current_ratings(rated, movies).count()
+
+
+def test_genres_count_as_they_were_when_a_movie_was_rated(spark, sf001):
+    import random
+    from datetime import datetime, timezone
+
+    rng, start = random.Random(4), int(datetime(2016, 1, 1, tzinfo=timezone.utc).timestamp())
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama"), (2, "B (2000)", "War|Drama")], "movie_id bigint, title string, genres string")
+    stated = [(1, "Comedy", 10), (1, "Comedy|War", 30), (3, "Crime", 20), (2, "War|Drama", 25)]
+    lines = [(i, "f", i, f"{m},{'AB-C'[i % 4]} (2000),{g}", datetime.fromtimestamp(start + 86400 * day, timezone.utc))
+             for i, (m, g, day) in enumerate(stated, 1)]
+    feed = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no int, value string, received_at timestamp")
+    rows = [(u, rng.choice([1, 1, 1, 2, 3, 4]), rng.choice([1.0, 2.5, 4.0, 9.0, None]), start + 8640 * rng.randrange(500)) for u in range(600)]
+    rows += [(1, 1, 4.0, start + 86400 * 10), (1, 1, 4.0, start + 86400 * 10 - 1)]
+    totals = {}
+    for _, movie, rating, ts in rows:
+        genres = {1: "Drama", 2: "War|Drama"}.get(movie)
+        for m, g, day in sorted(stated, key=lambda s: s[2]):
+            genres = g if m == movie and ts >= start + 86400 * day else genres
+        if rating in (1.0, 2.5, 4.0) and genres:
+            for genre in genres.split("|"):
+                totals.setdefault(genre, []).append(rating)
+    found = catalogue_changes.genre_avg_rating_as_of(movies, feed, spark.createDataFrame(
+        rows, "user_id bigint, movie_id bigint, rating double, ts bigint")).collect()
+    assert {tuple(r) for r in found} == {(g, sum(x) / len(x), len(x)) for g, x in totals.items()}

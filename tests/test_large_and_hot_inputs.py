@@ -80,3 +80,13 @@ def test_rated_movies_and_automated_raters(spark):
                                    "movie_id bigint, title string, genres string")
     assert [r.movie_id for r in ratings_plans.unrated_movies(movies, rated).collect()] == [5000]
     assert [tuple(r) for r in ratings_plans.suspicious_raters(rated).collect()] == [(1, 1200, 5.0, 1.0, 0)]
+
+
+def test_genre_means_take_any_value_as_given(spark):
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama|War"), (2, "B (2000)", "Comedy"), (3, "C (2000)", "Crime"),
+                                    (4, "D (2000)", "Horror"), (5, "E (2000)", "IMAX")], "movie_id bigint, title string, genres string")
+    rows = [(1, 1e11), (1, 3.7), (1, None), (2, 1e-9), (2, 3e-9), (3, float("nan")), (3, 4.0), (4, float("inf")), (4, 1.0), (5, None)]
+    rated = spark.createDataFrame([(n, m, r, 1) for n, (m, r) in enumerate(rows)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    found = {r.genre: (r.avg_rating, r.n_ratings) for r in ratings_plans.genre_avg_rating(rated, movies).collect()}
+    assert str(found.pop("Crime")) == "(nan, 2)"
+    assert found == {"Drama": ((1e11 + 3.7) / 2, 2), "War": ((1e11 + 3.7) / 2, 2), "Comedy": (2e-9, 2), "Horror": (float("inf"), 2)}

@@ -1,10 +1,14 @@
 """Personal data replaced by surrogates of the same kind.
 
 Email addresses, phone numbers, network addresses, card and social security
-numbers and names after a form of address are found by pattern. Each is
+numbers and names after a form of address are found by pattern. Once a name is known in
+a document, its other mentions there count too, also without a form of address.
+Each entity is
 replaced by a surrogate drawn with a secret key: the same entity gets the same
 surrogate in every document, punctuation, length and letter case are kept, card
-numbers keep a valid check digit, and names keep their script and gender.
+numbers keep a valid check digit, and names keep their script and, where the form
+of address tells it, their gender. Initials become other letters; being so few,
+they may fall together.
 
 Before texts are rewritten, the surrogates of all distinct entities of the
 corpus are compared with each other and with the entities themselves. Where
@@ -20,21 +24,24 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from hashlib import blake2b
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.documents import map_rows, stored
 
-_ADDRESS_FORMS = {"f": "Mrs Ms Miss Mme Mlle Frau Sra Señora Señorita Г-жа Κυρία", "m": "Mr Herr Sr Señor Г-н Κύριος"}
+_ADDRESS_FORMS = {"f": "Mrs Ms Miss Mme Mlle Frau Sra Señora Señorita Г-жа Κυρία", "m": "Mr Herr Sr Señor Г-н Κύριος",
+                  "any": "Dr Prof Mx"}
 _EMAIL = re.compile(r"[^\W_][\w.+%-]*@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,}")
 _NUMBER = re.compile(r"(?<![\w.])(?:(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)|(?P<ssn>\d{3}-\d\d-\d{4})"
                      r"|(?P<phone>\+\d[\d ().-]{7,17}\d|\(\d{3}\) ?\d{3}[ -]\d{4}"
                      # ten digits with even separators, unless they begin a card number
                      r"|(?!\d(?:[ -]?\d){12,18}(?![ -]?\d))(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4})"
                      r"|(?P<card>\d(?:[ -]?\d){12,18}))(?!\w)")
-_NAME = re.compile(r"(?<!\w)(?:(?P<f>" + "|".join(_ADDRESS_FORMS["f"].split()) + r")|(?P<m>"
-                   + "|".join(_ADDRESS_FORMS["m"].split()) + r"))\.? (?P<name>[^\W\d_]+(?: [^\W\d_]+)?)")
+_WORD_OF_NAME = r"(?:[^\W\d_]\.|[^\W\d_]+(?:['’-][^\W\d_]+)*)"
+_NAME = re.compile(r"(?<!\w)(?:" + "|".join(f"(?P<{gender}>{'|'.join(forms.split())})" for gender, forms in _ADDRESS_FORMS.items())
+                   + rf")\.? (?=(?P<name>{_WORD_OF_NAME}(?: {_WORD_OF_NAME}){{0,4}}))")
 #: Syllables for made-up names: Latin, Cyrillic and Greek, each with a female and a male ending.
 _SYLLABLES = {
     "latin": ("ba be bo da do el fa ga ha jo ka le li lo ma mi mo na ne no pa ra re ri ro sa si ta te to va vi", "na", "no"),
@@ -45,6 +52,27 @@ _SYLLABLES = {
 Entity = tuple[str, str]
 
 
+def names_in(text: str) -> list[tuple[int, int, str, str]]:
+    """Like :func:`entities_in` for the words of names: those after forms of address, and their other mentions."""
+    found, kinds = [], {}
+    for m in _NAME.finditer(text):
+        words = list(takewhile(lambda w: w[0][0].isupper(), re.finditer(_WORD_OF_NAME, m["name"])))
+        for i, w in enumerate(words):
+            start, end = m.start("name") + w.start(), m.start("name") + w.end()
+            if w[0].endswith("."):
+                found.append((start, end, "initial", w[0]))
+                continue
+            # the last word is the surname, which all genders share
+            kind = "surname" if i == len(words) - 1 else f"given_{next(g for g in _ADDRESS_FORMS if m[g])}"
+            if kinds.get(w[0].lower(), "given_any") == "given_any":
+                kinds[w[0].lower()] = kind
+    if kinds:
+        known = "|".join(map(re.escape, sorted(kinds, key=len, reverse=True)))
+        found += [(m.start(), m.end(), kinds[m[0].lower()], m[0])
+                  for m in re.finditer(rf"(?<![\w'’-])(?:{known})(?!\w)", text, re.IGNORECASE) if m[0][0].isupper() and m[0].lower() in kinds]
+    return found
+
+
 def entities_in(text: str) -> list[tuple[int, int, str, str]]:
     """start, end, kind and written form of every entity of a text, in order and without overlaps."""
     found = []
@@ -53,13 +81,7 @@ def entities_in(text: str) -> list[tuple[int, int, str, str]]:
     for m in _NUMBER.finditer(text):
         if m.lastgroup != "ip" or all(int(part) < 256 for part in m[0].split(".")):
             found.append((m.start(), m.end(), m.lastgroup, m[0]))
-    for m in _NAME.finditer(text):
-        words = list(re.finditer(r"\w+", m["name"]))
-        if not all(w[0][0].isupper() for w in words):
-            words = words[:1] if words[0][0][0].isupper() else []
-        for i, w in enumerate(words):  # the last word is the surname, which both genders share
-            kind = "surname" if i == len(words) - 1 else f"given_{'f' if m['f'] else 'm'}"
-            found.append((m.start("name") + w.start(), m.start("name") + w.end(), kind, w[0]))
+    found += names_in(text)
     found.sort()
     kept, end = [], 0
     for entity in found:
@@ -71,7 +93,7 @@ def entities_in(text: str) -> list[tuple[int, int, str, str]]:
 
 def canonical(kind: str, written: str) -> str:
     """What all written forms of one entity share."""
-    return written.lower() if kind in ("email", "surname") or kind.startswith("given") else re.sub(r"[^\d.]" if kind == "ip" else r"\D", "", written)
+    return written.lower() if kind in ("email", "surname", "initial") or kind.startswith("given") else re.sub(r"[^\d.]" if kind == "ip" else r"\D", "", written)
 
 
 class Surrogates:
@@ -100,8 +122,12 @@ class Surrogates:
             host, _, top = domain.rpartition(".")
             longer = "x" * (attempt // 4)  # very short addresses run out of surrogates
             return f"{self._letters(local + longer, below)}@{self._letters(host, below)}.{top}"
+        if kind == "initial":
+            return self._letters(entity, below)
         if kind == "surname" or kind.startswith("given"):
-            return self._name(kind, entity, attempt, below)
+            # O'Brien and Anna-Maria keep their parts
+            parts = re.split(r"(['’-])", entity)
+            return "".join(part if i % 2 else self._name(kind, part, attempt, below) for i, part in enumerate(parts))
         digits = [str(1 + below(9)), *(str(below(10)) for _ in entity[1:])]
         if kind == "phone" and len(digits) > 10:
             digits[:len(digits) - 10] = entity[:len(digits) - 10]  # the country stays
@@ -137,7 +163,8 @@ def in_form_of(written: str, kind: str, surrogate: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), written)
     if kind in ("email", "ip"):
         return surrogate
-    return surrogate.upper() if len(written) > 1 and written.isupper() else surrogate.capitalize()
+    whole = len(written) > 1 and written.isupper()
+    return surrogate.upper() if whole else re.sub(r"[^\W\d_]+", lambda part: part[0].capitalize(), surrogate)
 
 
 def redrawn_entities(entities: DataFrame, key: bytes) -> DataFrame:
@@ -180,9 +207,10 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
             return key_of_row, [dict(kind=kind, entity=entity) for kind, entity in sorted(names)]
         return row
 
+    # initials are too few to be told apart
     mentions = stored(map_rows(docs.select(row_key, text), find,
                                "row_key bigint, entities array<struct<kind:string,entity:string>>")
-                      .select("row_key", F.explode("entities").alias("e")).select("row_key", "e.kind", "e.entity"), "mentions")
+                      .select("row_key", F.explode("entities").alias("e")).select("row_key", "e.kind", "e.entity").where(F.col("kind") != "initial"), "mentions")
     redrawn = redrawn_entities(stored(mentions.select("kind", "entity").distinct(), "entities"), key)
     exceptions = stored(mentions.join(redrawn, ["kind", "entity"]).distinct()
                         .groupBy("row_key").agg(F.collect_list(F.struct("kind", "entity", "attempt")).alias("redrawn")),

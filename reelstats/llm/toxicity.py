@@ -4,8 +4,9 @@ Writers hide words by look-alike characters (``1d10t``), by spacing letters out
 (``i d i o t``) and by repeating them (``idiooot``). Reading is treated as a
 noisy channel: each disguised word opens a lattice of the letters that its
 characters may stand for, and the Viterbi path under a letter-trigram model of
-the whole corpus is the restored word. Words without such signs have a lattice
-with a single path and stay as they are.
+the whole corpus is the restored word. In spaced-out text a word may end after
+any letter, so ``a s t u p i d`` gives two words. Words without such signs have a
+lattice with a single path and stay as they are.
 
 The restored text is scored by a logistic regression on its words and their
 first letters, each counted once per text.
@@ -78,10 +79,10 @@ class Restorer(dict):
         self[word] = core
         return core
 
-    def best_path(self, word: str) -> str:
-        """The most likely reading of a disguised word."""
+    def best_path(self, word: str, gaps: bool = False) -> str:
+        """The most likely reading of a disguised word, or with ``gaps`` of several words run together."""
         paths = {(0, 0): (0.0, "")}
-        for run in re.finditer(r"(.)\1*", word):
+        for run in re.finditer(r"(.)" if gaps else r"(.)\1*", word):
             char, length = run[1], len(run[0])
             letters = [(char, LITERAL_COST if char in LOOK_ALIKES else 0.0), *((c, SUBSTITUTION_COST) for c in LOOK_ALIKES.get(char, ""))]
             counts = (length,) if length < 3 else (1, 2)
@@ -96,14 +97,18 @@ class Restorer(dict):
                         x, y = y, code
                     if (x, y) not in following or following[x, y][0] < total:
                         following[x, y] = total, text + letters_out
+            if gaps:
+                for (a, b), (score, text) in list(following.items()):
+                    ended = score + float(self.model[(a * CODES + b) * CODES]), text + " "
+                    following[b, 0] = max(ended, following.get((b, 0), ended))
             paths = following
         ends = ((score + float(self.model[(a * CODES + b) * CODES]), text) for (a, b), (score, text) in paths.items())
-        return max(ends)[1]
+        return max(ends)[1].strip()
 
     def words(self, text: str) -> list[str]:
         """The restored words of a text."""
         low = text.lower()
-        joined = _SPACED.sub(lambda m: m[0].replace(" ", ""), low)
+        joined = _SPACED.sub(lambda m: self.best_path(m[0].replace(" ", ""), gaps=True), low)
         return list(map(self.__getitem__, joined.split()))
 
 

@@ -10,7 +10,10 @@ cannot reach it at all is dismissed by one sum.
 
 A retrieved item counts only if both its question and its answer overlap the
 passage: at least ``MIN_OVERLAP`` of the five-word shingles of each (or all of
-a shorter part's words in a row).
+a shorter part's words in a row). One changed word breaks five shingles, too many
+for a part of fewer than ``FEW_WORDS`` words; such a part also overlaps if that
+share of its words stands somewhere in the passage as it should, in order and
+with no more words between them than are missing.
 
 Items are indexed by length. A new passage begins after every quarter of the
 length of an index's longest item and is a quarter longer than that item, so
@@ -40,6 +43,7 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.7
 MIN_OVERLAP = 0.8
 SHINGLE_WORDS = 5
+FEW_WORDS = 30
 ITEMS_PER_BLOCK = 10_000
 LETTERS_PER_BLOCK = 20_000_000
 _POSTINGS_PER_BLOCK = 64
@@ -67,11 +71,22 @@ def shingles(words: Part, n: int) -> set[Part]:
     return {words[i:i + n] for i in range(len(words) - n + 1)}
 
 
+def share_in_order(part: Part, passage: Part) -> float:
+    """1 less the share of words to change, add or leave out to find the part somewhere in the passage."""
+    edits = [0] * (len(passage) + 1)
+    for i, word in enumerate(part, 1):
+        above, edits = edits, [i]
+        for j, other in enumerate(passage, 1):
+            edits.append(min(above[j - 1] + (word != other), above[j] + 1, edits[j - 1] + 1))
+    return 1 - min(edits) / len(part)
+
+
 def overlap(part: Part, passage: Part) -> float:
-    """The share of a part's shingles that the passage has."""
+    """The share of a part's shingles that the passage has, or of a short part's words in order if that is more."""
     n = min(SHINGLE_WORDS, len(part))
     wanted = shingles(part, n)
-    return len(wanted & shingles(passage, n)) / len(wanted)
+    share = len(wanted & shingles(passage, n)) / len(wanted)
+    return max(share, share_in_order(part, passage)) if share < 1 and SHINGLE_WORDS <= len(part) < FEW_WORDS else share
 
 
 class Postings:

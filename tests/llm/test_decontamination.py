@@ -63,3 +63,22 @@ def test_one_block_of_items_is_held_at_a_time(make_docs, spark, monkeypatch):
     assert [step for step in steps if step == "store"] == ["store"] * 3
     assert steps[-6:] == ["collect", "store"] * 3
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}
+
+
+def test_one_changed_word_does_not_hide_a_short_item(make_docs, spark):
+    rng = random.Random(12)
+    items = [(n, f"{sentence(rng, n)}? {sentence(rng, 6)}.") for n in range(10, 32)]
+    texts = []
+    for n, text in items:
+        words = text.split()
+        words[n // 2] = "altered"
+        texts += [f"{sentence(rng, 200)} {' '.join(words)} {sentence(rng, 200)}", f"{sentence(rng, 200)} {' '.join(words[:n])} {sentence(rng, 200)}"]
+    found = D.contaminated(make_docs(texts), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2 * i, n) for i, (n, _) in enumerate(items)}
+
+
+def test_share_in_order():
+    part = tuple("what colour is the old bridge over there".split())
+    assert D.share_in_order(part, ("so", *part, "then")) == 1
+    assert D.share_in_order(part, (*part[:3], "a", *part[4:])) == D.share_in_order(part, part[1:]) == 7 / 8
+    assert D.share_in_order(part, tuple(reversed(part))) < 0.5

@@ -45,10 +45,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark takes it whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def without_ids(docs: DataFrame, removed: DataFrame, name: str) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``removed``; rows without an id stay."""
     ids = stored(removed.select("doc_id").where(F.col("doc_id").isNotNull()).distinct(), name)
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(ids, "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.documents import stored
+from reelstats.llm.documents import quoted, stored
 
 LEADING = 3
 MIN_WORDS = 3
@@ -126,12 +126,15 @@ def recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
             .where(F.col("row_key") != F.col("first_key")).select("row_key", "line_no"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, keep_emptied: bool = True) -> DataFrame:
     """``docs`` with ``text`` (and ``n_chars``, where there is one) after dropping recurring lines.
 
-    All rows stay, even those that lose every line.
+    All rows stay, unless ``keep_emptied`` is off: then those go that lose lines and have no word left.
     """
-    return _cleaned(docs, min_docs).select(*(F.col(f"row.{_quoted(c)}").alias(c) if c not in ("text", "n_chars")
+    cleaned = _cleaned(docs, min_docs)
+    if not keep_emptied:
+        cleaned = cleaned.where((F.col("n_dropped") == 0) | F.col("new_text").rlike(r"[^\x20\x09-\x0D]"))
+    return cleaned.select(*(F.col(f"row.{quoted(c)}").alias(c) if c not in ("text", "n_chars")
                                              else F.col("new_text").alias(c) if c == "text"
                                              else F.length("new_text").cast(docs.schema[c].dataType).alias(c)
                                              for c in docs.columns))
@@ -143,15 +146,11 @@ def dropped_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
                                            F.col("new_text").alias("text"))
 
 
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
 def _cleaned(docs: DataFrame, min_docs: int) -> DataFrame:
     """row (all columns of ``docs`` as a struct), new_text, n_dropped."""
     drops = stored(recurring_lines(docs, min_docs).groupBy("row_key").agg(F.collect_set("line_no").alias("drop")),
                    "dropped-lines")
-    rows = docs.select(F.struct(*(F.col(_quoted(c)) for c in docs.columns)).alias("row"), _row_key().alias("row_key"))
+    rows = docs.select(F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("row"), _row_key().alias("row_key"))
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("drop", i)), "\n")
     return _matching(rows, drops, "row_key", "left").select(
         "row", F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept).alias("new_text"),

@@ -4,6 +4,10 @@
 the stage before it kept, and returns a DataFrame; all but the last return the columns of
 ``documents``. ``run`` applies them to the table ``documents`` of a folder and writes every stage's
 result below the shared checkpoint folder, so a lost executor costs at most a part of one stage.
+
+Null and empty texts have no language and go in the first stage. Of repeated documents the one with the
+smallest id stays; rows without an id all stay. A recurring line stays in its first document only, so it
+leaves the corpus with that document if a later stage removes it.
 """
 
 from __future__ import annotations
@@ -20,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that recur across them."""
-    return line_templates.without_recurring_lines(docs)
+    """Documents without the lines that recur across them; those left without a word go."""
+    return line_templates.without_recurring_lines(docs, keep_emptied=False)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ _SPLIT_LETTERS = re.compile(r"[^\W_](?:[.\-_*~][^\W_]){2,}")
 _MIXED = re.compile(r"[a-z][0-9@$!|+]+[a-z]|(?<![^\W_])[0-9@$]+[a-z]{2}|[a-z]{2}[0-9@$]{1,2}$")
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 _EDGE = re.compile(r"^[^\w@$]+|[^\w@$]+$|([$@])\1{2,}$")
-_MEMO_WORDS = 1 << 19
+_MEMO_WORDS = 1 << 17
 
 
 def letter_model(docs: DataFrame) -> np.ndarray:

@@ -18,8 +18,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelstats.functions.columns import as_col
+from reelstats.functions.text import ascii_lower
 
 NO_GENRES = "(no genres listed)"
+# The genre names of the catalogue's documentation.
+KNOWN_GENRES = ["Action", "Adventure", "Animation", "Children", "Comedy", "Crime", "Documentary", "Drama", "Fantasy",
+                "Film-Noir", "Horror", "IMAX", "Musical", "Mystery", "Romance", "Sci-Fi", "Thriller", "War", "Western"]
+# Other names in use for them.
+GENRE_ALIASES = {"Children's": "Children"}
 
 
 def strip_trailing_pipes(genres: str | Column = "genres") -> Column:
@@ -43,3 +49,17 @@ def genre_set(genres: str | Column = "genres") -> Column:
 def render_list(items: str | Column) -> Column:
     """``[A, B, C]``: the array joined by a comma and a blank inside brackets."""
     return F.concat(F.lit("["), F.array_join(as_col(items), ", "), F.lit("]"))
+
+
+def trimmed_pieces(genres: str | Column = "genres") -> Column:
+    """array<string>: the pieces that name something, without white space around them (null gives none)."""
+    pieces = F.transform(F.split(F.coalesce(as_col(genres), F.lit("")), r"\|", -1),
+                         lambda g: F.regexp_replace(g, r"(?U)^\s+|\s+$", ""))
+    return F.filter(pieces, lambda g: (g != "") & (g != NO_GENRES))
+
+
+def known_genre(piece: str | Column) -> Column:
+    """The known genre that a piece stands for, whatever the case of its letters; else null."""
+    names = {name: name for name in KNOWN_GENRES} | GENRE_ALIASES
+    return F.try_element_at(F.create_map(*(F.lit(x) for written, name in names.items() for x in (written.lower(), name))),
+                            ascii_lower(piece))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.edits import other_keys, own_keys
-from reelstats.functions.genres import NO_GENRES, genre_list, genre_set, render_list
+from reelstats.functions.genres import NO_GENRES, genre_list, genre_set, known_genre, render_list, trimmed_pieces
 from reelstats.functions.text import ascii_lower, search_key, tag_key
 from reelstats.functions.titles import OPEN_OR_RANGED_YEAR_PATTERN, YEAR_PATTERN, decade, release_year
 from reelstats.operators.aggregates import share
@@ -234,3 +234,13 @@ def catalogue_quality_report(movies: DataFrame) -> DataFrame:
                      .selectExpr("total", f"stack({len(CATALOGUE_ISSUES)}, {stacked}) as (issue, n_movies)")
                      .select("issue", F.col("n_movies").cast("bigint").alias("n_movies"),
                              share("n_movies", F.col("total")).alias("share")))
+
+
+def standardize_genres(movies: DataFrame) -> DataFrame:
+    """movie_id, genres, unknown, changed: each movie's genres under their known names, and the pieces that have none."""
+    pieces = movies.select("movie_id", F.col("genres").alias("stored"), trimmed_pieces("genres").alias("pieces"))
+    known = F.array_distinct(F.filter(F.transform("pieces", known_genre), lambda g: g.isNotNull()))
+    named = pieces.select("movie_id", "stored", known.alias("known"),
+                          F.array_distinct(F.filter("pieces", lambda g: known_genre(g).isNull())).alias("unknown"))
+    genres = F.when(F.size("known") > 0, F.array_join("known", "|")).otherwise(NO_GENRES)
+    return named.select("movie_id", genres.alias("genres"), "unknown", (~genres.eqNullSafe(F.col("stored"))).alias("changed"))

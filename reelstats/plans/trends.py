@@ -1,4 +1,4 @@
-"""Trends over time: the catalogue's genre mix, rating spikes, shifting tastes and tags.
+"""Trends over time: the catalogue's genre mix, rating spikes and shifts, changing tastes and tags, ways from movie to movie.
 
 All of them aggregate first (per movie and day, per user, year and genre) and
 only then apply windows or self-joins to those small per-key rows; windows
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.genres import genre_set
-from reelstats.functions.ratings import ts_in_range, utc_date, utc_year
+from reelstats.functions.ratings import ts_in_range, utc_date, utc_month, utc_year
 from reelstats.functions.text import tag_key
 from reelstats.functions.titles import release_year
 from reelstats.operators.aggregates import share
@@ -134,3 +134,76 @@ def next_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_st
     return best.join(leaving, "movie_id").select(
         "movie_id", F.col("rank").cast("int"), "next_movie_id", "n_steps",
         (F.col("closeness") * total / F.col("n_leaving")).alias("lift"))
+
+
+def gateway_movies(ratings: DataFrame, movies: DataFrame, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+    """movie_id, n_next, score: how much the movies of :func:`next_rated_movies` are reached from each movie."""
+    return gateway_scores(next_rated_movies(ratings, movies), damping, tolerance)
+
+
+def gateway_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 4e-4, steps: int = 8) -> DataFrame:
+    """movie_id, n_next, score from links (``movie_id``, ``next_movie_id``, ``n_steps``): a PageRank against their direction.
+
+    What movies without a link to them give away goes to all movies alike, so it only scales the scores. They are
+    therefore computed without it, each movie starting from 1, and brought to a sum of 1 at the end. Until then scores
+    only grow, and each step adds at most ``damping`` times as much as the one before. So the growth over ``steps``
+    steps bounds what is still missing, which may be at most ``tolerance`` of any score.
+    """
+    links = checkpointed(links.select("movie_id", "next_movie_id", "n_steps"))
+    entering = links.groupBy("next_movie_id").agg(F.sum("n_steps").alias("n_entering"))
+    passed = checkpointed(links.join(entering, "next_movie_id").select(
+        "movie_id", F.col("next_movie_id").alias("source"), (damping * F.col("n_steps") / F.col("n_entering")).alias("part")))
+    nodes = checkpointed(links.select("movie_id", F.lit(1).alias("n"))
+                         .unionByName(links.select(F.col("next_movie_id").alias("movie_id"), F.lit(0).alias("n")))
+                         .groupBy("movie_id").agg(F.sum("n").alias("n_next")))
+    start = nodes.select("movie_id", F.lit(1.0).alias("score"))
+    scores, total, missing = start, float(nodes.count()), tolerance + 1
+    while missing > tolerance:
+        for _ in range(steps):
+            received = (passed.join(scores.withColumnRenamed("movie_id", "source"), "source")
+                        .select("movie_id", (F.col("part") * F.col("score")).alias("score")))
+            scores = start.unionByName(received).groupBy("movie_id").agg(F.sum("score").alias("score"))
+        scores = checkpointed(scores)
+        grown = scores.agg(F.sum("score")).first()[0] or 0.0
+        missing, total = (grown - total) * damping ** steps / (1 - damping ** steps), grown
+    return nodes.join(scores, "movie_id").select("movie_id", "n_next", (F.col("score") / total).alias("score"))
+
+
+def movie_rating_shifts(ratings: DataFrame, movies: DataFrame, min_ratings: int = 20) -> DataFrame:
+    """movie_id, month, n_before, mean_before, n_after, mean_after, unexplained: when each movie's reception changed most.
+
+    Of the months that leave ``min_ratings`` clean ratings on each side, the one is taken from whose start on a mean of
+    its own fits the ratings best. ``unexplained`` is the share of their variation that the two means leave. Ratings are
+    added up per month as whole half stars, so errors are exact fractions and equal ones go to the earliest month.
+    """
+    half_stars = (F.col("rating") * 2).cast("bigint")
+    monthly = (clean_ratings(ratings, movies).groupBy("movie_id", utc_month("ts").alias("month"))
+               .agg(F.count("*").alias("n"), F.sum(half_stars).alias("s"), F.sum(half_stars * half_stars).alias("q")))
+    whole = Window.partitionBy("movie_id")
+    earlier = whole.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    sums = monthly.select("movie_id", "month", *(F.sum(c).over(w).cast("decimal(20,0)").alias(f"{c}_{side}")
+                                                 for side, w in (("all", whole), ("before", earlier)) for c in "nsq"))
+    sides = sums.select("*", *((F.col(f"{c}_all") - F.col(f"{c}_before")).cast("decimal(20,0)").alias(f"{c}_after") for c in "nsq"))
+
+    def spread(side: str):
+        """Squared differences from the side's mean, times its number of ratings."""
+        return (F.col(f"n_{side}") * F.col(f"q_{side}") - F.col(f"s_{side}") * F.col(f"s_{side}")).cast("decimal(38,0)")
+
+    split = (sides.where((F.col("n_before") >= min_ratings) & (F.col("n_after") >= min_ratings))
+             .withColumn("over", (spread("before") * F.col("n_after") + spread("after") * F.col("n_before")).cast("decimal(38,0)"))
+             .withColumn("under", (F.col("n_before") * F.col("n_after")).cast("decimal(38,0)"))
+             .withColumn("error", F.col("over").cast("double") / F.col("under").cast("double"))
+             .withColumn("all_error", spread("all").cast("double") / F.col("n_all").cast("double")))
+
+    def better(a, b):
+        exact = F.try_multiply(a["over"], b["under"]) < F.try_multiply(b["over"], a["under"])
+        return F.coalesce(exact, a["error"] < b["error"])  # beyond 38 digits
+
+    months = split.groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct(
+        "month", "n_before", "s_before", "n_after", "s_after", "over", "under", "error", "all_error"))).alias("months"))
+    best = months.select("movie_id", F.reduce("months", F.get("months", F.lit(0)),
+                                              lambda best, x: F.when(better(x, best), x).otherwise(best)).alias("x")).select("movie_id", "x.*")
+    return best.select("movie_id", "month", *(c for side in ("before", "after") for c in (
+        F.col(f"n_{side}").cast("bigint").alias(f"n_{side}"),
+        (F.col(f"s_{side}").cast("double") / F.col(f"n_{side}").cast("double") / 2).alias(f"mean_{side}"))),
+        F.try_divide("error", "all_error").alias("unexplained"))

@@ -7,11 +7,13 @@ grouping keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.ratings import key_rating, latest_key
 from reelstats.functions.text import fold_name, tag_key, tag_key_text
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.plans.ratings import clean_ratings, movie_rating_stats
 
 
 def normalize_user_tags(user_tags: DataFrame) -> DataFrame:
@@ -99,3 +101,25 @@ def user_tag_genome_agreement(user_tags: DataFrame, scores: DataFrame, tags: Dat
     return (per_tag.where(F.col("n_tagged") > 0).join(matching, "tag_id")
                    .select("tag_id", "tag_norm", "n_tagged", "mean_tagged", "n_untagged",
                            "mean_untagged"))
+
+
+def tag_opinions(user_tags: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """tag_norm, n_uses, n_rated, mean_rating, mean_expected: how users had rated the movies that they gave a tag.
+
+    The opinion behind a use is the user's last clean rating of the movie up to then. Uses and ratings of a user and
+    movie are put in one order of time, so no use is paired with every rating. ``mean_expected`` is what all users
+    think of the same movies: a tag goes with praise if ``mean_rating`` lies above it.
+    """
+    uses = normalize_user_tags(user_tags).select("user_id", "movie_id", "ts", "tag_norm", F.lit(None).cast("bigint").alias("opinion"))
+    rated = clean_ratings(ratings, movies).select("user_id", "movie_id", "ts", F.lit(None).cast("string").alias("tag_norm"),
+                                                  latest_key().alias("opinion"))
+    so_far = Window.partitionBy("user_id", "movie_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    per_movie = (uses.unionByName(rated).withColumn("rating", key_rating(F.max("opinion").over(so_far)))
+                 .where(F.col("tag_norm").isNotNull()).groupBy("movie_id", "tag_norm")
+                 .agg(F.count("*").alias("n_uses"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total")))
+    expected = movie_rating_stats(ratings, movies).select("movie_id", F.col("mean_rating").alias("expected"))
+    return (per_movie.join(expected, "movie_id", "left").groupBy("tag_norm")
+            .agg(F.sum("n_uses").alias("n_uses"), F.sum("n_rated").alias("n_rated"), F.sum("total").alias("total"),
+                 F.sum(F.col("expected") * F.col("n_rated")).alias("expected"))
+            .select("tag_norm", "n_uses", "n_rated", F.try_divide("total", "n_rated").alias("mean_rating"),
+                    F.when(F.col("n_rated") > 0, F.try_divide("expected", "n_rated")).alias("mean_expected")))

@@ -405,6 +405,28 @@ def next_rated_movies(spark, data_dir):
     return trends.next_rated_movies(*_rm(spark, data_dir))
 
 
+def gateway_movies(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.gateway_movies(*_rm(spark, data_dir))
+
+
+def movie_rating_shifts(spark, data_dir):
+    from reelstats.plans import trends
+    return trends.movie_rating_shifts(*_rm(spark, data_dir))
+
+
+def genre_signature_tags(spark, data_dir):
+    return genome.genre_signature_tags(_t(spark, data_dir, "movies"), *_genome(spark, data_dir))
+
+
+def tag_opinions(spark, data_dir):
+    return user_tags.tag_opinions(_t(spark, data_dir, "user_tags"), *_rm(spark, data_dir))
+
+
+def standardize_genres(spark, data_dir):
+    return catalog.standardize_genres(_t(spark, data_dir, "movies"))
+
+
 def bias_adjusted_movie_scores(spark, data_dir):
     from reelstats.plans import fair_scores
     return fair_scores.bias_adjusted_movie_scores(*_rm(spark, data_dir))
@@ -416,6 +438,13 @@ def similar_titles(spark, data_dir):
 
 # ---------------------------------------------------------------- changes of stored tables
 
+def movie_profiles(spark, data_dir):
+    from reelstats.plans import publish
+    profiles = publish.movie_profiles(_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"),
+                                      _t(spark, data_dir, "user_tags"), *_genome(spark, data_dir))
+    return publish.publish_profiles(profiles, new_work_dir(spark, "profiles"))
+
+
 def dataset_release(spark, data_dir):
     from reelstats.plans import release
     return release.publish_release(_t(spark, data_dir, "movies"), _t(spark, data_dir, "ratings"),

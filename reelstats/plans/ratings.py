@@ -27,6 +27,7 @@ from reelstats.functions.ratings import (RATING_GRID, key_rating, key_ts, latest
 from reelstats.functions.titles import decade, release_year
 from reelstats.operators.aggregates import merged_mean, share, sum_count
 from reelstats.operators.ranking import rank_within_groups, top_k, top_k_per_group
+from reelstats.session import checkpointed
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -322,7 +323,8 @@ def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800
     large share of all rows, so sessions are first found inside (user,
     ``bucket_seconds`` time bucket) groups, which one shuffle spreads over
     the cluster; runs of ratings that go on across bucket edges are then
-    stitched using one summary row per run, which carries its movies.
+    stitched using one summary row per run. Where a session spans several
+    runs, its number goes back to their rows to count its distinct movies.
     """
     rows = (valid_ratings(ratings, movies)
             .withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
@@ -330,20 +332,30 @@ def user_sessions(ratings: DataFrame, movies: DataFrame, gap_seconds: int = 1800
             .distinct()
             .select("user_id", "bucket", "movie_id", "ts"))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
-    local = (rows.withColumn("new", F.coalesce((F.col("ts") - F.lag("ts").over(in_bucket)) > gap_seconds,
-                                               F.lit(True)))
-                 .withColumn("local_no", F.sum(F.col("new").cast("int")).over(
-                     in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    runs = (local.groupBy("user_id", "bucket", "local_no")
-                 .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n"),
-                      F.collect_set("movie_id").alias("movies")))
-    by_user = Window.partitionBy("user_id").orderBy("bucket", "local_no")
+    run = ["user_id", "bucket", "run_no"]
+    run_movies = (rows.withColumn("new", F.coalesce((F.col("ts") - F.lag("ts").over(in_bucket)) > gap_seconds, F.lit(True)))
+                      .withColumn("run_no", F.sum(F.col("new").cast("int")).over(
+                          in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+                      .groupBy(*run, "movie_id")
+                      .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n")))
+    runs = run_movies.groupBy(*run).agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                                        F.sum("n").alias("n"), F.count("*").alias("n_movies"))
+    by_user = Window.partitionBy("user_id").orderBy("bucket", "run_no")
     starts = F.coalesce((F.col("start_ts") - F.lag("end_ts").over(by_user)) > gap_seconds, F.lit(True)).cast("int")
-    return (runs.withColumn("starts", starts)
-                .withColumn("session_no", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-                .groupBy("user_id", "session_no")
-                .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n").alias("n_ratings"),
-                     F.size(F.array_distinct(F.flatten(F.collect_list("movies")))).cast("bigint").alias("n_movies")))
+    numbered = checkpointed(
+        runs.withColumn("starts", starts)
+            .withColumn("session_no", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+            .withColumn("n_runs", F.count("*").over(Window.partitionBy("user_id", "session_no"))))
+    stitched = (run_movies.select(*run, "movie_id")
+                          .join(numbered.where(F.col("n_runs") > 1).select(*run, "session_no"), run)
+                          .select("user_id", "session_no", "movie_id").distinct()
+                          .groupBy("user_id", "session_no").agg(F.count("*").alias("n_distinct")))
+    return (numbered.groupBy("user_id", "session_no")
+                    .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                         F.sum("n").alias("n_ratings"), F.sum("n_movies").alias("n_movies"))
+                    .join(stitched, ["user_id", "session_no"], "left")
+                    .select("user_id", "session_no", "start_ts", "end_ts", "n_ratings",
+                            F.coalesce("n_distinct", "n_movies").alias("n_movies")))
 
 
 def user_cohort_retention(ratings: DataFrame, movies: DataFrame) -> DataFrame:

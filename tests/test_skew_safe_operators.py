@@ -60,3 +60,13 @@ def test_blocked_top_k_matches_numpy_with_chunks_and_exclusions(spark):
         order = sorted((j for j in range(55) if (i, j) not in banned), key=lambda j: (-scores[i, j], j))[:4]
         for rank, j in enumerate(order, 1):
             assert got[(i, rank)][0] == j and abs(got[(i, rank)][1] - scores[i, j]) < 1e-9
+
+
+def test_sessions_count_a_movie_once_across_time_buckets(spark):
+    start = 277_778 * 3600  # a full hour
+    rows = [(1, 7, 3.0, start), (1, 7, 4.0, start + 1700), (1, 8, 3.0, start + 3400), (1, 7, 5.0, start + 5100),
+            (1, 7, 5.0, start + 6901), (2, 7, 2.0, start)]
+    table = spark.createDataFrame(rows * 2, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    movies = spark.createDataFrame([(7, "a", None), (8, "b", None)], "movie_id bigint, title string, genres string")
+    assert {tuple(r) for r in ratings.user_sessions(table, movies).collect()} == {
+        (1, 1, start, start + 5100, 4, 2), (1, 2, start + 6901, start + 6901, 1, 1), (2, 1, start, start, 1, 1)}

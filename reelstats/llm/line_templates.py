@@ -1,12 +1,15 @@
 """Lines that recur across documents, found as templates of a fixed-depth tree.
 
 As in log parsing, a line is led down a tree by its number of words and then by
-its first ``LEADING`` words, where a word with a digit counts as a variable
-field. A leaf thus holds lines of one length and one beginning. Inside a leaf the
-words of a line are ranked by how many of the leaf's lines have the same word at
-the same place. The first ``MIN_CONSTANT`` of them are the line's constants and
-make up its template; the others are variable fields, however often their values
-come back. A template that occurs in at least ``min_docs`` documents is
+its first three words, where a word with a digit counts as a variable field. A leaf thus
+holds lines of one length and one beginning. Where a leaf has fewer than
+``min_docs`` lines, one of the leading words may be a variable field as well, such
+as a name: its lines go to the leaf that leaves out one leading word and so holds
+most lines. Inside a leaf the words of a line are ranked by how many of the leaf's
+lines have the same word at the same place. The first ``MIN_CONSTANT`` of them, and
+``LEAST_CONSTANT`` words at least, are the line's constants and make up its
+template; the others are variable fields, however often their values come back.
+A template that occurs in at least ``min_docs`` documents is
 boilerplate: its line stays in the first document (by ``doc_id``) and is dropped
 from all others. A line of ``LONG_LINE`` words or more is no chance repetition: where
 it recurs as it stands, digits included, the second document already loses it.
@@ -30,10 +33,11 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.documents import quoted, stored
 
-LEADING = 3
+LEADING = ["word1", "word2", "word3"]
 MIN_WORDS = 3
 MIN_DOCS = 3
-MIN_CONSTANT = 0.8
+MIN_CONSTANT = 0.65
+LEAST_CONSTANT = 4
 LONG_LINE = 20
 MIN_COPIES = 2
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -60,28 +64,41 @@ def _generalised(even: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """row_key, doc_id, line_no, n_words, leaf, line_key, copy of every line of ``MIN_WORDS`` words or more.
+    """row_key, doc_id, line_no, n_words, leading words, line_key, copy of every line of ``MIN_WORDS`` words or more.
 
-    ``line_key`` stands for the generalised line, ``copy`` for a long line as it is; short lines have none.
+    The leading words are hashes. ``line_key`` stands for the generalised line, ``copy`` for a long line as it is; short lines have none.
     """
     lines = (docs.select(_row_key().alias("row_key"), F.col("doc_id").cast("bigint").alias("doc_id"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("even", _even(F.col("line"))).withColumn("line", _generalised(F.col("even"))))
     n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return (lines.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_WORDS)
-            .select("row_key", "doc_id", "line_no", "n_words",
-                    F.xxhash64("n_words", F.substring_index("line", " ", LEADING)).alias("leaf"),
+    leading = F.split(F.substring_index("line", " ", len(LEADING)), " ")
+    return (lines.withColumn("n_words", n_words).where(F.col("n_words") >= MIN_WORDS).withColumn("leading", leading)
+            .select("row_key", "doc_id", "line_no", "n_words", *(F.hash(F.get("leading", F.lit(i))).alias(w) for i, w in enumerate(LEADING)),
                     F.xxhash64("line").alias("line_key"),
                     F.when(F.col("n_words") >= LONG_LINE, F.xxhash64("even")).alias("copy")))
 
 
+def _leaves(distinct: DataFrame, min_docs: int) -> DataFrame:
+    """n_words, leading words, leaf: where the lines go that may share a template with others."""
+    branch = ["n_words", *LEADING]
+    branches = stored(distinct.groupBy(*branch).agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct")), "line-branches")
+    own = branches.where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select(*branch, F.xxhash64(*branch).alias("leaf"))
+    wider = [F.xxhash64("n_words", *(F.lit(None).cast("int") if w == left_out else F.col(w) for w in LEADING), F.lit(left_out))
+             for left_out in LEADING]
+    few = branches.where(F.col("n_lines") < min_docs).select(*branch, "n_lines", F.explode(F.array(*wider)).alias("leaf"))
+    together = stored(few.groupBy("leaf").agg(F.sum("n_lines").alias("n_together"), F.count("*").alias("n_branches"))
+                      .where((F.col("n_together") >= min_docs) & (F.col("n_branches") > 1)).select("leaf", "n_together"), "wider-leaves")
+    widest = (_matching(few, together, "leaf").groupBy(*branch)
+              .agg(F.max(F.struct("n_together", "leaf")).alias("widest")).select(*branch, "widest.leaf"))
+    return own.unionByName(widest)
+
+
 def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """line_key, template: the distinct lines of ``docs`` that may recur, alone or with others of their leaf."""
-    distinct = stored(lines.groupBy("leaf", "line_key", "n_words")
+    distinct = stored(lines.groupBy("line_key", "n_words", *LEADING)
                       .agg(F.count("*").alias("n"), F.min(F.struct("row_key", "line_no")).alias("at")), "distinct-lines")
-    leaves = (distinct.groupBy("leaf").agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct"))
-              .where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select("leaf"))
-    inside = (_matching(distinct, leaves, "leaf", "left_semi").groupBy("at.row_key")
+    inside = (_matching(distinct, _leaves(distinct, min_docs), ["n_words", *LEADING]).groupBy("at.row_key")
               .agg(F.collect_list(F.struct("at.line_no", "leaf", "line_key", "n_words", "n")).alias("found")))
     texts = docs.select(_row_key().alias("row_key"), "text").join(inside.hint("merge"), "row_key")
     text_lines = (texts.select(F.split("text", "\n").alias("lines"), "found", "row_key")
@@ -96,7 +113,7 @@ def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS)
     # stored, so that the join may split the lines that share a very common word
     constants = stored(places.groupBy("constant").agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") >= min_docs),
                        "line-constants")
-    n_constant = F.ceil(F.lit(MIN_CONSTANT) * F.col("n_words")).cast("int")
+    n_constant = F.greatest(F.ceil(F.lit(MIN_CONSTANT) * F.col("n_words")), F.least("n_words", F.lit(LEAST_CONSTANT))).cast("int")
     partly = (_matching(places.select("line_key", "n_words", "constant"), constants, "constant")
               .groupBy("line_key", "n_words").agg(F.collect_list(F.struct("n_lines", "constant")).alias("found"))
               .where(F.size("found") >= n_constant)

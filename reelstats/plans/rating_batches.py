@@ -23,6 +23,9 @@ PAIR = ["user_id", "movie_id"]
 #: ``versions`` holds the pair's distinct ratings as sortable numbers, ``before`` the latest of them before the batch.
 STATE = "user_id bigint, movie_id bigint, versions array<bigint>, before bigint, n_rows bigint, batch int"
 
+#: Batches are numbered by year, plus this number for each earlier delivery; the last number closes a delivery.
+DELIVERY = 10_000
+
 
 def merged_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Number and folder of every batch that was merged completely."""
@@ -72,15 +75,22 @@ def merge_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_yearly(ratings: DataFrame, movies: DataFrame, root: str | None = None) -> DataFrame:
-    """batch_year, n_rows, n_inserted, n_updated, n_revised, n_current: the log of merging year by year.
+    """batch_year, n_rows, n_inserted, n_updated, n_revised, n_current: the log of merging a delivery year by year.
 
-    Started again on the same ``root`` after a stop, it goes on with the first year not yet merged.
+    Every call on the same ``root`` is a delivery of its own, so late rows of earlier years are merged too.
+    After a stop, the next call finishes the stopped delivery and must get the same ratings; it goes on with
+    the first year not yet merged.
     """
     spark = ratings.sparkSession
     root = root or new_work_dir(spark, "current-ratings")
     landing = new_work_dir(spark, "yearly-ratings")
-    clean_ratings(ratings, movies).withColumn("year", utc_year("ts")).write.partitionBy("year").parquet(landing)
+    clean = clean_ratings(ratings, movies)
+    clean.withColumn("year", utc_year("ts")).write.partitionBy("year").parquet(landing)
+    last = max(merged_batches(spark, root), default=0)
+    delivery = last // DELIVERY + (last % DELIVERY == DELIVERY - 1)
     years = HadoopFiles(spark, landing).list_names(landing)
     for year in sorted(int(n.removeprefix("year=")) for n in years if n.startswith("year=")):
-        merge_batch(spark.read.parquet(f"{landing}/year={year}"), root, year)
-    return merge_log(spark, root).withColumnRenamed("batch", "batch_year")
+        merge_batch(spark.read.parquet(f"{landing}/year={year}"), root, delivery * DELIVERY + year)
+    merge_batch(clean.limit(0), root, delivery * DELIVERY + DELIVERY - 1)  # an empty batch tells that the delivery is complete
+    log = merge_log(spark, root).where(F.floor(F.col("batch") / DELIVERY) == delivery)
+    return log.withColumn("batch", F.col("batch") % DELIVERY).withColumnRenamed("batch", "batch_year")

@@ -184,6 +184,45 @@ def read_upserted_catalogue(spark: SparkSession, movies: DataFrame, output: str)
     return feed_plans.merge_catalogue(movies, winners)
 
 
+# ---------------------------------------------------------------- ratings that wait for their movie
+
+def start_held_ratings(ratings: DataFrame, movies: DataFrame, paths: StreamPaths,
+                       available_now: bool = True) -> StreamingQuery:
+    """Sets aside the usable ratings of movies that the catalogue doesn't know, each distinct row once."""
+    held = (ratings.where(row_is_valid("rating", "ts"))
+            .join(movies.select("movie_id"), "movie_id", "left_anti").dropDuplicates(RATING_KEY))
+    return _append_sink(held.select(*RATING_KEY), paths, available_now)
+
+
+def start_releases(held: DataFrame, feed: DataFrame, released: StreamPaths, first_lines: StreamPaths,
+                   available_now: bool = True, spread: int = 16) -> list[StreamingQuery]:
+    """Passes each held rating on, exactly once, when an update file has brought its movie.
+
+    ``held`` is a stream of the table that :func:`start_held_ratings` writes. Both sides wait for
+    each other in the join's state without a time limit, so either may be ahead. The ratings of one
+    movie are spread over ``spread`` keys, as many wait for a popular one. A second query keeps the
+    line that brought each movie; it may change when an older line arrives late, releases don't.
+    """
+    lines = feed_plans.parsed_feed_rows(feed)
+    slots = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    known = lines.select("movie_id").dropDuplicates(["movie_id"]).withColumn("slot", slots)
+    waiting = held.withColumn("slot", F.pmod(F.xxhash64("user_id", "ts"), F.lit(spread)).cast("int"))
+    first = (lines.groupBy("movie_id").agg(F.min(F.struct("received_at", "line_id", "title")).alias("line"))
+             .select("movie_id", "line.line_id", "line.title"))
+    return [_append_sink(waiting.join(known, ["movie_id", "slot"]).select(*RATING_KEY), released, available_now),
+            _changelog_sink(first, first_lines, available_now)]
+
+
+def read_held_ratings(spark: SparkSession, held: str, first_lines: str) -> DataFrame:
+    """user_id, movie_id, rating, ts, line_id, title: every held rating and the line that brought its movie.
+
+    ``line_id`` and ``title`` are null while a rating waits.
+    """
+    lines = read_current(spark, first_lines, ["movie_id"], "movie_id bigint, line_id bigint, title string")
+    return (spark.read.schema(_ddl("ratings")).parquet(held).join(lines, "movie_id", "left")
+            .select(*RATING_KEY, "line_id", "title"))
+
+
 def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Waits for the queries to stop and raises if one of them failed."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -92,6 +92,20 @@ def test_merged_ratings_equal_current_ratings_after_a_stop(spark, sf001, tmp_pat
     assert log[4].n_inserted == log[4].n_updated == 0 and log[4].n_current == ratings.current_ratings(rated, movies).count()
 
 
+def test_late_rows_of_merged_years_are_merged(spark, movies, tmp_path):
+    root, schema = str(tmp_path / "table"), "user_id bigint, movie_id bigint, rating double, ts bigint"
+    first = spark.createDataFrame([(1, 1, 4.0, YEAR_2001), (2, 1, 3.0, YEAR_2003)], schema)
+    late = spark.createDataFrame([(1, 1, 2.0, YEAR_2001 + 5), (3, 2, 5.0, YEAR_2001), (2, 1, 1.0, YEAR_2003 - 5)], schema)
+    assert_same_rows(rating_batches.merge_yearly(first, movies, root).collect(), [(2001, 1, 1, 0, 0, 1), (2003, 1, 1, 0, 0, 2)])
+    assert_same_rows(rating_batches.merge_yearly(late, movies, root).collect(), [(2001, 2, 1, 1, 1, 3), (2003, 1, 0, 0, 0, 3)])
+    assert_same_rows(rating_batches.read_merged_ratings(spark, root).collect(),
+                     ratings.current_ratings(first.union(late), movies).collect())
+    # a third delivery that stopped after its first year
+    rating_batches.merge_batch(first.where(f"ts = {YEAR_2001}"), root, 2 * rating_batches.DELIVERY + 2001)
+    assert [r.batch_year for r in rating_batches.merge_yearly(first, movies, root).collect()] == [2001, 2003]
+    assert max(rating_batches.merged_batches(spark, root)) == 3 * rating_batches.DELIVERY - 1
+
+
 def test_genres_count_as_they_were_when_a_movie_was_rated(spark, sf001):
     import random
     from datetime import datetime, timezone

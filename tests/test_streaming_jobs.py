@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from reelstats.streaming import jobs
@@ -85,3 +87,33 @@ def test_genre_means_do_not_depend_on_batching(spark, tmp_path, arrivals):
     assert got["Comedy"] == got["Drama"]
     assert got["(no genres listed)"] == pytest.approx((sum(none) / len(none), len(none)))
     assert len(got) == 3
+
+
+def test_ratings_wait_for_their_movie_across_restarts(spark, tmp_path):
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama")], "movie_id bigint, title string, genres string")
+    held, released, first = (jobs.StreamPaths(str(tmp_path / n), str(tmp_path / f"{n}-cp")) for n in ("held", "released", "first"))
+    ts = 1_200_000_000
+
+    def arrive(name, rows, lines):
+        _land(spark, str(tmp_path / "ratings"), name, rows)
+        # made-up lines of update files
+        spark.createDataFrame([(i, "f.csv", i, value, datetime(2016, 7, day)) for i, value, day in lines],
+                              "line_id bigint, file_name string, line_no int, value string, received_at timestamp") \
+            .coalesce(1).write.parquet(str(tmp_path / "feed" / name))
+        jobs.await_all(jobs.start_held_ratings(jobs.landing_stream(spark, str(tmp_path / "ratings" / "*"), "ratings"), movies, held))
+        jobs.await_all(jobs.start_releases(jobs.landing_stream(spark, held.output, "ratings", 100),
+                                           jobs.landing_stream(spark, str(tmp_path / "feed" / "*"), "catalogue_feed"), released, first))
+        return sorted(tuple(r) for r in spark.read.schema("user_id bigint, movie_id bigint, rating double, ts bigint")
+                      .parquet(released.output).collect())
+
+    early = [(u, 7, 4.0, ts) for u in range(40)]
+    assert arrive("a", [*early, early[0], (1, 1, 4.0, ts), (1, 8, 3.3, ts), (1, 8, 3.0, ts), (1, 9, 2.0, 5)],
+                  [(2, "broken", 1), (3, "6,Six (2001),War", 1)]) == []
+    # movie 7 arrives after its ratings, movie 6 came before them; a row delivered again is no new rating
+    assert arrive("b", [early[3], (5, 6, 1.0, ts)], [(12, "7,Seven (2002),War", 9)]) == sorted([*early, (5, 6, 1.0, ts)])
+    # an older line arrives late: nothing is released twice, but it is the one that brought the movie
+    assert arrive("c", [(50, 7, 5.0, ts)], [(14, '7,"Seven, The (2002)",War', 8), (15, "7,VII (2002),", 8)]) == \
+        sorted([*early, (5, 6, 1.0, ts), (50, 7, 5.0, ts)])
+    assert_same_rows(jobs.read_held_ratings(spark, held.output, first.output).collect(),
+                     [(*r, 14, "Seven, The (2002)") for r in [*early, (50, 7, 5.0, ts)]]
+                     + [(5, 6, 1.0, ts, 3, "Six (2001)"), (1, 8, 3.0, ts, None, None)])

@@ -80,27 +80,29 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _leaves(distinct: DataFrame, min_docs: int) -> DataFrame:
-    """n_words, leading words, leaf: where the lines go that may share a template with others."""
-    branch = ["n_words", *LEADING]
-    branches = stored(distinct.groupBy(*branch).agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct")), "line-branches")
-    own = branches.where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select(*branch, F.xxhash64(*branch).alias("leaf"))
+    """branch, leaf: where the lines of one length and beginning go, if they may share a template with others."""
+    branches = stored(distinct.groupBy("branch", "n_words", *LEADING).agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_distinct")),
+                      "line-branches")
+    own = branches.where((F.col("n_lines") >= min_docs) & (F.col("n_distinct") > 1)).select("branch", F.col("branch").alias("leaf"))
     wider = [F.xxhash64("n_words", *(F.lit(None).cast("int") if w == left_out else F.col(w) for w in LEADING), F.lit(left_out))
              for left_out in LEADING]
-    few = branches.where(F.col("n_lines") < min_docs).select(*branch, "n_lines", F.explode(F.array(*wider)).alias("leaf"))
+    few = branches.where(F.col("n_lines") < min_docs).select("branch", "n_lines", F.explode(F.array(*wider)).alias("leaf"))
     together = stored(few.groupBy("leaf").agg(F.sum("n_lines").alias("n_together"), F.count("*").alias("n_branches"))
                       .where((F.col("n_together") >= min_docs) & (F.col("n_branches") > 1)).select("leaf", "n_together"), "wider-leaves")
-    widest = (_matching(few, together, "leaf").groupBy(*branch)
-              .agg(F.max(F.struct("n_together", "leaf")).alias("widest")).select(*branch, "widest.leaf"))
+    widest = (_matching(few.select("branch", "leaf"), together, "leaf").groupBy("branch")
+              .agg(F.max(F.struct("n_together", "leaf")).alias("widest")).select("branch", "widest.leaf"))
     return own.unionByName(widest)
 
 
 def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """line_key, template: the distinct lines of ``docs`` that may recur, alone or with others of their leaf."""
     distinct = stored(lines.groupBy("line_key", "n_words", *LEADING)
-                      .agg(F.count("*").alias("n"), F.min(F.struct("row_key", "line_no")).alias("at")), "distinct-lines")
-    inside = (_matching(distinct, _leaves(distinct, min_docs), ["n_words", *LEADING]).groupBy("at.row_key")
+                      .agg(F.count("*").alias("n"), F.min(F.struct("row_key", "line_no")).alias("at"))
+                      .withColumn("branch", F.xxhash64("n_words", *LEADING)), "distinct-lines")
+    inside = (_matching(distinct, _leaves(distinct, min_docs), "branch").groupBy("at.row_key")
               .agg(F.collect_list(F.struct("at.line_no", "leaf", "line_key", "n_words", "n")).alias("found")))
-    texts = docs.select(_row_key().alias("row_key"), "text").join(inside.hint("merge"), "row_key")
+    once = docs.select(_row_key().alias("row_key"), "text").dropDuplicates(["row_key"])  # repeated rows count once
+    texts = _matching(once, inside, "row_key")
     text_lines = (texts.select(F.split("text", "\n").alias("lines"), "found", "row_key")
                   .select(F.explode(F.transform("found", lambda x: F.struct(
                       x["leaf"].alias("leaf"), x["line_key"].alias("line_key"), x["n_words"].alias("n_words"),
@@ -108,8 +110,8 @@ def line_templates(docs: DataFrame, lines: DataFrame, min_docs: int = MIN_DOCS)
     places = stored(text_lines.select("leaf", "line_key", "n_words", "n",
                                       F.posexplode(F.split(_generalised(_even(F.col("line"))), " ")).alias("place", "word"))
                     .where(F.col("word") != "<*>")
-                    .select("line_key", "n_words", "n", F.xxhash64("leaf", "place", "word").alias("constant"))
-                    .distinct(), "line-places")  # repeated rows count once
+                    .select("line_key", "n_words", "n", F.xxhash64("leaf", "place", "word").alias("constant")),
+                    "line-places")
     # stored, so that the join may split the lines that share a very common word
     constants = stored(places.groupBy("constant").agg(F.sum("n").alias("n_lines")).where(F.col("n_lines") >= min_docs),
                        "line-constants")

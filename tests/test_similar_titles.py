@@ -41,3 +41,13 @@ def test_finds_the_same_pairs_as_comparing_all(spark):
     found = similar_titles(movies).collect()
     assert len(found) == len({tuple(r) for r in found}) and {tuple(r) for r in found} == expected and len(expected) > 100
     assert similar_titles(movies.limit(0)).count() == 0
+
+
+def test_keys_are_neither_broadcast_nor_too_many(spark):
+    from reelstats.functions.edits import keys_of_longer
+
+    movies = spark.createDataFrame([(1, "The Paper Boat (1999)", None), (2, "The Paper Goat (1999)", None)],
+                                   "movie_id bigint, title string, genres string")
+    plan = similar_titles(movies)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert len([*keys_of_longer("Night of the Quiet Harbour " * 20, 0, 0.1)]) < 3 * 540

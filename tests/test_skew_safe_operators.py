@@ -70,3 +70,19 @@ def test_sessions_count_a_movie_once_across_time_buckets(spark):
     movies = spark.createDataFrame([(7, "a", None), (8, "b", None)], "movie_id bigint, title string, genres string")
     assert {tuple(r) for r in ratings.user_sessions(table, movies).collect()} == {
         (1, 1, start, start + 5100, 4, 2), (1, 2, start + 6901, start + 6901, 1, 1), (2, 1, start, start, 1, 1)}
+
+
+def test_only_the_best_pairs_leave_a_block():
+    import pandas as pd
+
+    from reelstats.operators.similarity import _block_neighbours
+
+    items = np.arange(300)
+    ratings = pd.DataFrame({"ib": 0, "users": [np.full(300, u) for u in range(3)], "items": [items] * 3,
+                            "item_values": [np.cos(items * (u + 1)) for u in range(3)]})
+    found = _block_neighbours(4, 2)((0, 0), ratings)
+    vectors = np.stack(ratings["item_values"])
+    cosines = vectors.T @ vectors / np.outer(*[np.linalg.norm(vectors, axis=0)] * 2)
+    np.fill_diagonal(cosines, -2)
+    assert len(found) == 1200 and set(found["n_common"]) == {3}
+    assert np.allclose(found["similarity"].to_numpy().reshape(300, 4), -np.sort(-cosines, axis=1)[:, :4])

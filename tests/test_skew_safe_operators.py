@@ -86,3 +86,21 @@ def test_only_the_best_pairs_leave_a_block():
     np.fill_diagonal(cosines, -2)
     assert len(found) == 1200 and set(found["n_common"]) == {3}
     assert np.allclose(found["similarity"].to_numpy().reshape(300, 4), -np.sort(-cosines, axis=1)[:, :4])
+
+
+def test_a_task_scores_few_pairs_at_a_time(monkeypatch):
+    import pandas as pd
+
+    from reelstats.operators import similarity
+
+    monkeypatch.setattr(similarity, "CELLS", 4000)
+    seen = []
+    lexsort = np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys, axis=-1: seen.append(np.size(keys[-1])) or lexsort(keys, axis))
+    vectors = np.random.default_rng(4).normal(size=(2000, 5))
+    rows = pd.DataFrame({"side": [0] * 40 + [1] * 2000, "id": [*range(40), *range(2000)], "vec": [*vectors[:40], *vectors]})
+    found = similarity._block_candidates(3, True, False, 512)(rows)
+    scores = vectors[:40] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert np.allclose(found["score"].to_numpy().reshape(40, 3), -np.sort(-scores, axis=1)[:, :3])
+    assert len(seen) == 20 and max(seen) < 1000  # most scores are never sorted

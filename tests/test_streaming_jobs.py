@@ -117,3 +117,14 @@ def test_ratings_wait_for_their_movie_across_restarts(spark, tmp_path):
     assert_same_rows(jobs.read_held_ratings(spark, held.output, first.output).collect(),
                      [(*r, 14, "Seven, The (2002)") for r in [*early, (50, 7, 5.0, ts)]]
                      + [(5, 6, 1.0, ts, 3, "Six (2001)"), (1, 8, 3.0, ts, None, None)])
+
+
+def test_state_is_kept_on_disk_and_settings_stay(spark, tmp_path):
+    rows = [(1, 2, 3.0, 1_000_000_000)] * 2 + [(1, 2, 4.0, 1_000_000_000)]
+    spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint").write.parquet(str(tmp_path / "landing"))
+    before = {name: spark.conf.get(name, None) for name in jobs.STATE_SETTINGS}
+    paths = jobs.StreamPaths(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    jobs.await_all(jobs.start_ratings_dedup(jobs.landing_stream(spark, str(tmp_path / "landing"), "ratings"), paths))
+    assert spark.read.parquet(paths.output).count() == 2
+    assert [*(tmp_path / "checkpoint" / "state").rglob("*.changelog")]
+    assert {name: spark.conf.get(name, None) for name in jobs.STATE_SETTINGS} == before

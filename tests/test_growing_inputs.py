@@ -33,3 +33,10 @@ def test_state_is_kept_in_few_parts(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 16
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100
+
+
+def test_ratings_are_spread_over_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    for n in (2000, 4000):
+        for plan in (ratings_plans.clean_ratings, ratings_plans.current_ratings):
+            assert plan(*_tables(spark, n)).rdd.getNumPartitions() == n // 100

@@ -93,7 +93,7 @@ def publish_release(movies: DataFrame, ratings: DataFrame, user_tags: DataFrame,
     release_summary(tables).coalesce(1).write.json(f"{folder}/{SUMMARY}")
     numbered = with_row_numbers(ordered, "n")
     starts = numbered.groupBy("file").agg(F.min("n").alias("start"))
-    return numbered.join(starts, "file").select("file", (F.col("n") - F.col("start") + 1).alias("line_no"), "line")
+    return numbered.join(F.broadcast(starts), "file").select("file", (F.col("n") - F.col("start") + 1).alias("line_no"), "line")
 
 
 def current_release(spark: SparkSession, root: str) -> str | None:

@@ -40,3 +40,14 @@ def test_ratings_are_spread_over_more_tasks_the_more_there_are(spark, monkeypatc
     for n in (2000, 4000):
         for plan in (ratings_plans.clean_ratings, ratings_plans.current_ratings):
             assert plan(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
+
+
+def test_numbering_does_not_shuffle_the_rows(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_row_numbers(spark.range(0, 1000, 1, 7), "n")
+        assert "SortMergeJoin" not in _plan(numbered)
+        assert numbered.where(F.col("n") != F.col("id") + 1).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -20,6 +20,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ratings_are_spread_over_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    for n in (2000, 4000):
+        for plan in (ratings_plans.clean_ratings, ratings_plans.current_ratings):
+            assert plan(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -35,13 +42,6 @@ def test_state_is_kept_in_few_parts(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 100
 
 
-def test_ratings_are_spread_over_more_tasks_the_more_there_are(spark, monkeypatch):
-    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
-    for n in (2000, 4000):
-        for plan in (ratings_plans.clean_ratings, ratings_plans.current_ratings):
-            assert plan(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
-
-
 def test_numbering_does_not_shuffle_the_rows(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -51,3 +51,9 @@ def test_numbering_does_not_shuffle_the_rows(spark):
         assert numbered.where(F.col("n") != F.col("id") + 1).count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_training_ratings_are_split_off_once(spark):
+    training, holdout = learning.holdout_split(*_tables(spark, 4000))
+    assert "Join" not in _plan(training) and "Join" not in _plan(holdout)
+    assert holdout.count() == 50 and training.join(holdout, ["user_id", "movie_id"]).count() == 0

@@ -27,6 +27,12 @@ def test_ratings_are_spread_over_more_tasks_the_more_there_are(spark, monkeypatc
             assert plan(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
 
 
+def test_sessions_are_spread_over_more_tasks_the_more_ratings_there_are(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    for n in (2000, 4000):
+        assert ratings_plans.user_sessions(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

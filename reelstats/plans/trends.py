@@ -17,6 +17,7 @@ from reelstats.functions.text import tag_key
 from reelstats.functions.titles import release_year
 from reelstats.operators.aggregates import share
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.operators.spreading import spread_by
 from reelstats.plans.ratings import clean_ratings
 from reelstats.plans.user_tags import normalize_user_tags
 from reelstats.session import checkpointed
@@ -118,10 +119,12 @@ def next_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_st
     Users' first ratings of each movie, in order of time, make the steps. ``lift`` tells how much more
     often a step occurs than if the next movie didn't depend on the one before.
     """
+    n_rows = ratings.count()
     first = clean_ratings(ratings, movies).groupBy("user_id", "movie_id").agg(F.min("ts").alias("ts"))
     following = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy("ts", "movie_id"))
-    pairs = checkpointed(first.select("movie_id", following.alias("next_movie_id"))
-                         .where(F.col("next_movie_id").isNotNull())
+    steps = (spread_by(first, n_rows, "user_id").select("movie_id", following.alias("next_movie_id"))
+             .where(F.col("next_movie_id").isNotNull()))
+    pairs = checkpointed(spread_by(steps, n_rows, "movie_id", "next_movie_id")
                          .groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("n_steps")))
     leaving = pairs.groupBy("movie_id").agg(F.sum("n_steps").alias("n_leaving"))
     entering = pairs.groupBy("next_movie_id").agg(F.sum("n_steps").alias("n_entering"))

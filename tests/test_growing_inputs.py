@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import spreading
 from reelstats.operators.numbering import with_row_numbers
-from reelstats.plans import learning, ratings as ratings_plans
+from reelstats.plans import learning, ratings as ratings_plans, trends
 from reelstats.streaming import jobs
 
 
@@ -33,6 +33,15 @@ def test_sessions_are_spread_over_more_tasks_the_more_ratings_there_are(spark, m
         assert ratings_plans.user_sessions(*_tables(spark, n)).rdd.getNumPartitions() == n // 100
 
 
+def test_steps_between_movies_are_spread_over_more_tasks_the_more_ratings_there_are(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    kept = []
+    monkeypatch.setattr(trends, "checkpointed", lambda df: kept.append(df) or df)
+    for n in (2000, 4000):
+        trends.next_rated_movies(*_tables(spark, n))
+        assert kept.pop().rdd.getNumPartitions() == n // 100
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstats.functions.genres import NO_GENRES, genre_list
 from reelstats.functions.ratings import key_rating, latest_key, row_is_valid
 from reelstats.functions.text import tag_key
+from reelstats.operators.spreading import spread_by
 from reelstats.plans.feed import parsed_feed_rows, upsert_catalogue
 from reelstats.plans.ratings import clean_ratings, movie_rating_sums
 from reelstats.session import checkpointed, new_work_dir
@@ -66,14 +67,16 @@ def genre_avg_rating_as_of(movies: DataFrame, feed: DataFrame, ratings: DataFram
 
     Valid ratings of movies that the catalogue held at the time count. Each version of a movie stands ready for
     ``salts`` groups of users, so that the ratings of one movie are looked up in several tasks.
+    These copies are merged with the ratings, as no task could hold all of them for a large catalogue.
     """
     seconds = lambda time: F.unix_timestamp(time)
     versions = catalogue_history(movies, feed).select(
         "movie_id", F.col("version_no"), "genres", seconds("valid_from").alias("since"), seconds("valid_to").alias("until"))
     ready = versions.drop("genres").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     at_the_time = (F.col("since").isNull() | (F.col("ts") >= F.col("since"))) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
-    per_version = (ratings.where(row_is_valid("rating", "ts")).withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)).cast("int"))
-                   .join(ready, ["movie_id", "salt"]).where(at_the_time)
+    salted = ratings.where(row_is_valid("rating", "ts")).withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)).cast("int"))
+    per_version = (spread_by(salted, ratings.count(), "movie_id", "salt")
+                   .join(ready.hint("merge"), ["movie_id", "salt"]).where(at_the_time)
                    .groupBy("movie_id", "version_no").agg(F.sum("rating").alias("sum"), F.count("*").alias("n")))
     pieces = versions.select("movie_id", "version_no", F.explode(genre_list("genres")).alias("genre"))
     return (per_version.join(pieces, ["movie_id", "version_no"]).groupBy("genre")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import spreading
 from reelstats.operators.numbering import with_row_numbers
-from reelstats.plans import learning, ratings as ratings_plans, trends
+from reelstats.plans import catalogue_changes, learning, ratings as ratings_plans, trends
+from reelstats.sources.tables import TABLE_SCHEMAS
 from reelstats.streaming import jobs
 
 
@@ -42,6 +43,15 @@ def test_steps_between_movies_are_spread_over_more_tasks_the_more_ratings_there_
         assert kept.pop().rdd.getNumPartitions() == n // 100
 
 
+def test_ratings_meet_catalogue_versions_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    feed = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in TABLE_SCHEMAS["catalogue_feed"]))
+    for n in (2000, 4000):
+        rated, movies = _tables(spark, n)
+        plan = _plan(catalogue_changes.genre_avg_rating_as_of(movies, feed, rated))
+        assert f", {n // 100}), REPARTITION_BY_NUM" in plan and "SortMergeJoin [movie_id" in plan
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

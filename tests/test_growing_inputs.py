@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import spreading
 from reelstats.operators.numbering import with_row_numbers
-from reelstats.plans import catalogue_changes, learning, ratings as ratings_plans, trends
+from reelstats.plans import catalogue_changes, fair_scores, learning, ratings as ratings_plans, trends
 from reelstats.sources.tables import TABLE_SCHEMAS
 from reelstats.streaming import jobs
 
@@ -52,6 +52,19 @@ def test_ratings_meet_catalogue_versions_in_more_tasks_the_more_there_are(spark,
         assert f", {n // 100}), REPARTITION_BY_NUM" in plan and "SortMergeJoin [movie_id" in plan
 
 
+def test_steps_to_fair_scores_do_not_shuffle_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(fair_scores, "ROWS_PER_BUCKET", 500)
+    plans, real = [], fair_scores._from_raters
+    monkeypatch.setattr(fair_scores, "_from_raters", lambda *args: plans.append(_plan(real(*args))) or real(*args))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert fair_scores.bias_adjusted_movie_scores(*_tables(spark, 4000)).count() == 97
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans and all(plan.count("Bucketed: true") == 2 for plan in plans)
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -3,18 +3,21 @@
 Every merge adds one folder, ``batch=<number>-<attempt>``, with the new state of the pairs (user and
 movie) that the batch holds; a pair's current state is the one from its latest batch. Spark adds the
 ``_SUCCESS`` marker last, and folders without one are overlooked, so a stopped merge leaves the table
-as it was. Each row also tells the pair's state before the batch: the log of what a batch changed is
+as it was. The folders are in buckets of pairs, so a merge shuffles only its batch, not the stored table. Each row also tells the pair's state before the batch: the log of what a batch changed is
 read from the same files, and can't disagree with them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.ratings import key_rating, key_ts, latest_key, utc_year
+from reelstats.operators.spreading import write_buckets
 from reelstats.plans.ratings import clean_ratings
 from reelstats.session import new_work_dir
 from reelstats.sources.files import HadoopFiles
@@ -23,6 +26,9 @@ PAIR = ["user_id", "movie_id"]
 #: ``versions`` holds the pair's distinct ratings as sortable numbers, ``before`` the latest of them before the batch.
 STATE = "user_id bigint, movie_id bigint, versions array<bigint>, before bigint, n_rows bigint, batch int"
 
+#: Buckets of each batch; the same for all, since they are read together.
+N_BUCKETS = 64
+
 #: Batches are numbered by year, plus this number for each earlier delivery; the last number closes a delivery.
 DELIVERY = 10_000
 
@@ -39,6 +45,21 @@ def _states(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STATE).parquet(*folders) if folders else spark.createDataFrame([], STATE)
 
 
+@contextmanager
+def _bucketed_states(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    """The states of all merged batches as one table in buckets of pairs, for as long as the context lasts."""
+    name = f"merged_{uuid.uuid4().hex}"
+    quoted = lambda path: "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE TABLE {name} ({STATE}, folder int) USING parquet PARTITIONED BY (folder) "
+              f"CLUSTERED BY ({', '.join(PAIR)}) INTO {N_BUCKETS} BUCKETS LOCATION {quoted(new_work_dir(spark, 'no-rows'))}")
+    try:
+        for batch, folder in merged_batches(spark, root).items():
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (folder = {batch}) LOCATION {quoted(folder)}")
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def merge_batch(clean: DataFrame, root: str, batch: int) -> None:
     """Merges clean ratings into the table at ``root`` as its latest batch; one merged before is skipped."""
     spark = clean.sparkSession
@@ -47,12 +68,16 @@ def merge_batch(clean: DataFrame, root: str, batch: int) -> None:
         return
     if merged and batch < max(merged):
         raise ValueError(f"batch {batch} must have a number above {max(merged)}")
-    stored = _states(spark, root).groupBy(*PAIR).agg(F.max_by("versions", "batch").alias("stored"))
-    arrived = clean.groupBy(*PAIR).agg(F.collect_set(latest_key("ts", "rating")).alias("arrived"), F.count("*").alias("n_rows"))
-    (arrived.join(stored, PAIR, "left")
-     .select(*PAIR, F.array_union("arrived", F.coalesce("stored", F.array().cast("array<bigint>"))).alias("versions"),
-             F.array_max("stored").alias("before"), "n_rows", F.lit(batch).alias("batch"))
-     .write.parquet(f"{root}/batch={batch}-{uuid.uuid4().hex[:8]}"))
+    arrived = (clean.repartition(N_BUCKETS, *PAIR).groupBy(*PAIR)
+               .agg(F.collect_set(latest_key("ts", "rating")).alias("arrived"), F.count("*").alias("n_rows")))
+    with _bucketed_states(spark, root) as states:
+        earlier = states.select(*PAIR, F.col("versions").alias("stored"), F.col("batch").alias("stored_by"))
+        latest = (arrived.hint("shuffle_hash").join(earlier, PAIR, "left").groupBy(*PAIR)
+                  .agg(F.first("arrived").alias("arrived"), F.first("n_rows").alias("n_rows"), F.max_by("stored", "stored_by").alias("stored")))
+        merged_pairs = latest.select(
+            *PAIR, F.array_union("arrived", F.coalesce("stored", F.array().cast("array<bigint>"))).alias("versions"),
+            F.array_max("stored").alias("before"), "n_rows", F.lit(batch).alias("batch"))
+        spark.sql(f"DROP TABLE {write_buckets(merged_pairs, f'{root}/batch={batch}-{uuid.uuid4().hex[:8]}', N_BUCKETS, *PAIR)}")
 
 
 def read_merged_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import spreading
 from reelstats.operators.numbering import with_row_numbers
-from reelstats.plans import catalogue_changes, fair_scores, learning, ratings as ratings_plans, trends
+from reelstats.plans import catalogue_changes, fair_scores, learning, rating_batches, ratings as ratings_plans, trends
 from reelstats.sources.tables import TABLE_SCHEMAS
 from reelstats.streaming import jobs
 
@@ -65,6 +65,16 @@ def test_steps_to_fair_scores_do_not_shuffle_the_ratings(spark, monkeypatch):
     assert plans and all(plan.count("Bucketed: true") == 2 for plan in plans)
 
 
+def test_merging_a_batch_does_not_shuffle_the_stored_ratings(spark, tmp_path, monkeypatch):
+    plans, real = [], rating_batches.write_buckets
+    monkeypatch.setattr(rating_batches, "write_buckets", lambda df, *args: plans.append(_plan(df)) or real(df, *args))
+    rated, root = _tables(spark, 2000)[0], str(tmp_path / "it's merged")
+    for batch in (1, 2, 3):
+        rating_batches.merge_batch(rated.where(F.col("ts") % 3 == batch - 1), root, batch)
+    assert all("Bucketed: true" in plan and plan.count("Exchange") == 1 for plan in plans) and len(plans) == 3
+    assert rating_batches.read_merged_ratings(spark, root).agg(F.sum("n_versions")).first()[0] == 2000
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

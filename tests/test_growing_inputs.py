@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import spreading
 from reelstats.operators.numbering import with_row_numbers
+from reelstats.operators.similarity import l2_normalised
 from reelstats.plans import catalogue_changes, fair_scores, learning, rating_batches, ratings as ratings_plans, trends
 from reelstats.sources.tables import TABLE_SCHEMAS
 from reelstats.streaming import jobs
@@ -75,6 +76,11 @@ def test_merging_a_batch_does_not_shuffle_the_stored_ratings(spark, tmp_path, mo
     assert rating_batches.read_merged_ratings(spark, root).agg(F.sum("n_versions")).first()[0] == 2000
 
 
+def test_a_vectors_length_is_computed_once(spark):
+    plan = _plan(spark.range(1).select(l2_normalised(F.array(F.col("id") * 1.0, F.rand())).alias("vec")))
+    assert plan.count("aggregate(") == 1 and plan.count("rand(") == 1
+
+
 def test_state_is_kept_in_few_parts(spark, tmp_path):
     _tables(spark, 100)[0].write.parquet(str(tmp_path / "landing"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -104,3 +104,15 @@ def test_a_task_scores_few_pairs_at_a_time(monkeypatch):
     np.fill_diagonal(scores, -np.inf)
     assert np.allclose(found["score"].to_numpy().reshape(40, 3), -np.sort(-scores, axis=1)[:, :3])
     assert len(seen) == 20 and max(seen) < 1000  # most scores are never sorted
+
+
+def test_blocked_neighbours_match_numpy_in_both_directions(spark):
+    from reelstats.operators.similarity import blocked_neighbours
+
+    vecs = np.random.default_rng(5).integers(-3, 4, (40, 6)).astype(float)  # whole numbers, so that scores tie exactly
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vecs)], "id bigint, vec array<double>")
+    scores = vecs @ vecs.T
+    expected = {(i, rank): (j, scores[i, j]) for i in range(40)
+                for rank, j in enumerate(sorted((j for j in range(40) if j != i), key=lambda j: (-scores[i, j], j))[:4], 1)}
+    found = {(r.left_id, r.rank): (r.right_id, r.score) for r in blocked_neighbours(items, 4, block_size=7, chunk_rows=3).collect()}
+    assert found == expected
